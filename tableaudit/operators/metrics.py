@@ -179,13 +179,15 @@ def run_rollup(
     inner_keys: Sequence[str],
     attach: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
+    extra: dict[str, Column] | None = None,
 ) -> AnalysisResult:
     """Profile per ``inner_keys`` first, then roll the states up per ``keys``.
 
     ``attach`` receives the per-inner-group states and returns a DataFrame
     that carries ``keys`` (typically a join of per-file states to a file
     listing).  Rows are scanned and shuffled once, as partial states; groups
-    without rows after ``attach`` get counts of 0.
+    without rows after ``attach`` get counts of 0.  ``extra`` aggregates over
+    the attached rows (say, the sorted file paths) are kept beside the keys.
     """
     chosen = unique(analyzers)
     reasons, values, states, grouped = _prepare(df, chosen)
@@ -196,12 +198,16 @@ def run_rollup(
     )
     attached = attach(per_inner)
     key_cols = [column_ref(k) for k in keys]
+    extra = extra or {}
     frame = attached.groupBy(*key_cols).agg(
-        *[_rollup(name, kind) for name, _, kind in states]
-        or [F.count(F.lit(1)).alias("_rows")]
+        *[_rollup(name, kind) for name, _, kind in states],
+        *[col.alias(name) for name, col in extra.items()],
+        F.count(F.lit(1)).alias("_rows"),
     )
     out = frame.select(
-        *key_cols, *[values[i].alias(f"_v{i}") for i in range(len(chosen))]
+        *key_cols,
+        *[F.col(name) for name in extra],
+        *[values[i].alias(f"_v{i}") for i in range(len(chosen))],
     )
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 

@@ -345,3 +345,32 @@ def cached_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
         [T.StructField("rows", T.LongType()), T.StructField("genres", T.LongType())]
     )
     return spark.createDataFrame([(rows, genres)], schema)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def movie_quality(spark: SparkSession, json_paths) -> tuple[DataFrame, DataFrame, int]:
+    """Read movie records from JSON lines, profile them and verify them.
+
+    The schema is inferred from the values.  The table is cached for the
+    three analyses (distinct genres, the profile of every column, the Sanity
+    and Uniqueness checks) and released afterwards; the small results (one
+    row per column and per constraint) are materialised before that.
+    Returns ``(profile, validation_report, genres)``.
+    """
+    from tableaudit.sources.formats import read_json
+
+    movies = read_json(spark, json_paths).cache()
+    try:
+        genres = movies.agg(F.count_distinct("Major_Genre")).first()[0]
+        metrics = profile(movies)
+        report = verify(movies, movie_checks()).report()
+        metrics_rows, report_rows = metrics.collect(), report.collect()
+    finally:
+        movies.unpersist()
+    return (
+        spark.createDataFrame(metrics_rows, metrics.schema),
+        spark.createDataFrame(report_rows, report.schema),
+        genres,
+    )
