@@ -172,3 +172,45 @@ def sql_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
         recs.write.mode("overwrite").parquet(target)
     spark.read.parquet(target).createOrReplaceTempView("records_parquet")
     return spark.sql("SELECT key, value FROM records_parquet")
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL over the same tables stating what the queries above return.
+
+FILE_RECORDS_SQL = (
+    "SELECT file_id AS key, 'val_' || CAST(file_id AS VARCHAR) AS value FROM landing_files"
+)
+
+EARLY_FILES_SQL = "SELECT file_id, path FROM landing_files WHERE seq < 10"
+
+DERIVED_FILE_COLUMNS_SQL = """
+SELECT file_id, location, path, format, arrived_at, seq + 1 AS next_seq,
+       size_bytes = 0 AS empty, (size_bytes = 0 AND seq + 1 > 1) AS waiting
+FROM landing_files
+"""
+
+EARLY_FILE_LINES_SQL = (
+    "SELECT 'Key: ' || CAST(file_id AS VARCHAR) || ', Value: ' || path AS line "
+    "FROM landing_files WHERE seq < 10"
+)
+
+PATHS_BY_ARRIVAL_SQL = "SELECT path FROM landing_files ORDER BY arrived_at, path"
+
+REGISTRATIONS_WITH_ALIASES_SQL = (
+    "SELECT *, id AS user_id, email AS contact_email FROM registrations"
+)
+
+LOW_RATED_REVIEWS_SQL = (
+    "SELECT review_id, product_id, star_rating FROM reviews WHERE star_rating < 3"
+)
+
+FIRST_TWENTY_REVIEWS_SQL = (
+    "SELECT review_id, product_id, star_rating FROM reviews ORDER BY review_id LIMIT 20"
+)
+
+DISTINCT_REGISTRATIONS_SQL = "SELECT DISTINCT * FROM registrations"
+
+CSV_REGISTRATIONS_SQL = """
+SELECT r.* FROM registrations r
+WHERE r.file_id IN (SELECT file_id FROM landing_files WHERE format = 'csv')
+"""

@@ -239,3 +239,93 @@ def header_drift(
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV batches with header-order drift, flagged for quarantine."""
     return header_drift(_landing(spark, data_dir), _registrations(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL over the same tables stating what the queries above return.
+
+NEXT_BATCH_FILES_SQL = """
+WITH ranked AS (
+  SELECT location, new_checkpoint,
+         ROW_NUMBER() OVER (PARTITION BY location
+                            ORDER BY run_timestamp DESC, new_checkpoint DESC) AS rn
+  FROM audit_ledger
+), latest AS (
+  SELECT location, new_checkpoint AS cp FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT DISTINCT location, 0 FROM landing_files
+  WHERE location NOT IN (SELECT location FROM audit_ledger)
+)
+SELECT l.location, l.cp AS checkpoint, l.cp + 1 AS new_checkpoint,
+       list_sort(list(f.path)) AS input_files, CAST(COUNT(*) AS INTEGER) AS input_num
+FROM latest l
+JOIN landing_files f ON f.location = l.location AND f.seq = l.cp + 1 AND f.size_bytes > 0
+GROUP BY l.location, l.cp
+"""
+
+METRIC_HISTORY_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM audit_ledger),
+     items AS (SELECT location, new_checkpoint, run_timestamp, UNNEST(metrics) AS m FROM runs)
+SELECT location, new_checkpoint, run_timestamp,
+       m.name AS name, m.instance AS instance, m.success AS success, m.value AS value
+FROM items
+"""
+
+FAILED_CONSTRAINTS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM audit_ledger),
+     items AS (SELECT location, new_checkpoint, UNNEST(validation) AS v FROM runs)
+SELECT location, new_checkpoint, v.check_name AS check_name,
+       v.constraint_name AS constraint_name, v.constraint_message AS constraint_message
+FROM items
+WHERE NOT v.constraint_success
+"""
+
+FILE_ARRIVAL_SQL = """
+WITH per_file AS (SELECT file_id, COUNT(*) AS rows FROM registrations GROUP BY file_id)
+SELECT location,
+       COUNT(*) AS files,
+       COUNT(*) FILTER (WHERE size_bytes = 0) AS empty_files,
+       COUNT(*) FILTER (WHERE size_bytes > 0 AND p.rows IS NULL) AS no_row_files,
+       CAST(SUM(size_bytes) AS BIGINT) AS bytes,
+       MIN(seq) AS first_seq,
+       MAX(seq) AS last_seq,
+       CAST(MAX(seq) - MIN(seq) + 1 - COUNT(DISTINCT seq) AS BIGINT) AS missing_seqs
+FROM landing_files f LEFT JOIN per_file p ON f.file_id = p.file_id
+GROUP BY location
+"""
+
+LOCATION_COMPLETENESS_SQL = (
+    "WITH located AS (SELECT f.location, r.* FROM registrations r "
+    "JOIN landing_files f ON r.file_id = f.file_id)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT location, '{c}' AS instance, COUNT(*) AS rows, "
+        f"COUNT({c}) / COUNT(*) AS value FROM located GROUP BY location"
+        for c in USER_COLUMNS
+    )
+)
+
+REPEATED_IDS_SQL = f"""
+WITH versions AS (
+  SELECT id, COUNT(*) AS n FROM registrations
+  GROUP BY {", ".join([*USER_COLUMNS, "file_id"])}
+)
+SELECT id, CAST(SUM(n) AS BIGINT) AS rows, CAST(COUNT(*) AS BIGINT) AS versions
+FROM versions GROUP BY id HAVING SUM(n) > 1
+"""
+
+HEADER_DRIFT_SQL = f"""
+WITH per_file AS (SELECT file_id, COUNT(*) AS rows FROM registrations GROUP BY file_id),
+files AS (
+  SELECT f.*, p.rows FROM landing_files f LEFT JOIN per_file p ON f.file_id = p.file_id
+  WHERE f.format = 'csv' AND f.size_bytes > 0
+)
+SELECT location, seq,
+       COUNT(*) AS files,
+       COUNT(DISTINCT header) AS header_variants,
+       COALESCE(list_sort(list(path) FILTER (WHERE header <> '{",".join(USER_COLUMNS)}')), [])
+         AS drifted_files,
+       CAST(COALESCE(SUM(rows) FILTER (WHERE header <> '{",".join(USER_COLUMNS)}'), 0) AS BIGINT)
+         AS drifted_rows,
+       COUNT(DISTINCT header) > 1 AS quarantined
+FROM files GROUP BY location, seq
+"""

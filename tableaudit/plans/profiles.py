@@ -123,3 +123,69 @@ def enrich_with_names(
     enriched = users.withColumn("name", names.name_struct("first_name", "last_name"))
     write(enriched, "avro", target, mode=mode)
     return read_avro(spark, target)
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL over the same tables stating what the queries above return.
+
+CHOSEN_PROFILE_PATHS_SQL = """
+SELECT contact.email AS contact__email,
+       contact.address.city AS contact__address__city,
+       contact.address."postal.code" AS contact__address__postal_code
+FROM user_profiles
+"""
+
+ATTRIBUTE_KEYS_SQL = (
+    "SELECT DISTINCT unnest(map_keys(attributes)) AS key FROM user_profiles"
+)
+
+CHOSEN_ATTRIBUTE_COLUMNS_SQL = """
+SELECT user_id, updated_at,
+       map_extract_value(attributes, '0') AS attributes__0,
+       map_extract_value(attributes, '1') AS attributes__1,
+       map_extract_value(attributes, '10') AS attributes__10,
+       map_extract_value(attributes, '11') AS attributes__11,
+       map_extract_value(attributes, '2') AS attributes__2,
+       map_extract_value(attributes, 'Tier') AS attributes__Tier,
+       map_extract_value(attributes, 'tier') AS attributes__tier
+FROM user_profiles
+"""
+
+_FLAT_PROFILE_COLUMNS = {
+    "user_id": "user_id",
+    "updated_at": "updated_at",
+    "contact__email": "contact.email",
+    "contact__phone": "contact.phone",
+    "contact__address__street": "contact.address.street",
+    "contact__address__city": "contact.address.city",
+    "contact__address__postal_code": 'contact.address."postal.code"',
+    "contact__address__country": "contact.address.country",
+    "attributes": "attributes",
+    "tags": "tags",
+    "scores": "scores",
+}
+
+FLAT_PROFILE_COMPLETENESS_SQL = (
+    "SELECT 'Dataset' AS entity, 'Size' AS name, '*' AS instance, TRUE AS success, "
+    "CAST(COUNT(*) AS DOUBLE) AS value FROM user_profiles\n"
+    + "\n".join(
+        f"UNION ALL SELECT 'Column', 'Completeness', '{name}', TRUE, "
+        f"COUNT({expr}) / COUNT(*) FROM user_profiles"
+        for name, expr in _FLAT_PROFILE_COLUMNS.items()
+    )
+)
+
+FULL_NAMES_SQL = """
+SELECT id, first_name, last_name,
+       CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+            ELSE concat_ws(' ', first_name, last_name) END AS full
+FROM registrations
+"""
+
+NAME_COMPONENTS_SQL = """
+SELECT id,
+       [CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL
+             ELSE concat_ws(' ', first_name, last_name) END,
+        first_name, last_name] AS components
+FROM registrations
+"""

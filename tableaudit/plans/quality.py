@@ -22,6 +22,20 @@ from tableaudit.operators.analyzers import (
 )
 from tableaudit.operators.checks import ERROR, WARNING, Check, default_checks, verify
 from tableaudit.operators.metrics import profile, run_analysis
+from tableaudit.plans.sqlbits import (
+    IS_ONE,
+    POSITIVE,
+    completeness_sql,
+    compliance_sql,
+    correlation_sql,
+    mean_sql,
+    metric_row,
+    profile_rows,
+    report_sql,
+    size_sql,
+    union,
+    uniqueness_sql,
+)
 from tableaudit.sources.tables import read_table
 
 # The thirteen user columns of a registration file, in file column order.
@@ -374,3 +388,250 @@ def movie_quality(spark: SparkSession, json_paths) -> tuple[DataFrame, DataFrame
         spark.createDataFrame(report_rows, report.schema),
         genres,
     )
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL over the same tables stating what the queries above return.
+
+
+REGISTRATION_COLUMNS = (*USER_COLUMNS, "file_id")
+
+# Movie columns as inferred from JSON lines (alphabetical).
+MOVIE_COLUMNS = (
+    "Creative_Type",
+    "Director",
+    "Distributor",
+    "IMDB_Rating",
+    "IMDB_Votes",
+    "MPAA_Rating",
+    "Major_Genre",
+    "Production_Budget",
+    "Release_Date",
+    "Rotten_Tomatoes_Rating",
+    "Running_Time_min",
+    "Source",
+    "Title",
+    "US_DVD_Sales",
+    "US_Gross",
+    "Worldwide_Gross",
+)
+
+_SALARY_OK = "COALESCE(salary, 0.0) >= 0"
+_DVD_OK = "COALESCE(US_DVD_Sales, 0.0) >= 0"
+
+REGISTRATION_ROW_COUNT_SQL = "SELECT COUNT(*) AS n FROM registrations"
+
+MOVIE_GENRE_COUNT_SQL = "SELECT COUNT(DISTINCT Major_Genre) AS genres FROM movies"
+
+MOVIE_ROWS_AND_GENRES_SQL = (
+    "SELECT COUNT(*) AS rows, COUNT(DISTINCT Major_Genre) AS genres FROM movies"
+)
+
+REGISTRATION_SIZE_SQL = metric_row("Dataset", "Size", "*", size_sql("registrations"))
+
+REGISTRATION_COMPLETENESS_SQL = union(
+    [
+        metric_row("Column", "Completeness", c, completeness_sql("registrations", c))
+        for c in REGISTRATION_COLUMNS
+    ]
+)
+
+REGISTRATION_UNIQUENESS_SQL = union(
+    [
+        metric_row("Column", "Uniqueness", "id", uniqueness_sql("registrations", ["id"])),
+        metric_row("Column", "Uniqueness", "email", uniqueness_sql("registrations", ["email"])),
+        metric_row(
+            "Multicolumn",
+            "Uniqueness",
+            "first_name,last_name",
+            uniqueness_sql("registrations", ["first_name", "last_name"]),
+        ),
+    ]
+)
+
+TOP_RATING_SHARE_SQL = metric_row(
+    "Column", "Compliance", "top star_rating", compliance_sql("reviews", "star_rating >= 4.0")
+)
+
+RATING_AND_SALARY_MEANS_SQL = union(
+    [
+        metric_row("Column", "Mean", "star_rating", mean_sql("reviews", "star_rating")),
+        metric_row("Column", "Mean", "salary", mean_sql("registrations", "salary")),
+    ]
+)
+
+VOTE_CORRELATION_SQL = metric_row(
+    "Multicolumn",
+    "Correlation",
+    "total_votes,helpful_votes",
+    correlation_sql("reviews", "total_votes", "helpful_votes"),
+)
+
+MOVIE_ANALYSIS_SQL = union(
+    [
+        metric_row("Dataset", "Size", "*", size_sql("movies")),
+        metric_row("Column", "Completeness", "Title", completeness_sql("movies", "Title")),
+        metric_row("Column", "Uniqueness", "Title", uniqueness_sql("movies", ["Title"])),
+        metric_row("Column", "Mean", "IMDB_Rating", mean_sql("movies", "IMDB_Rating")),
+        metric_row(
+            "Column",
+            "Compliance",
+            "rating range",
+            compliance_sql("movies", "IMDB_Rating BETWEEN 1 AND 10"),
+        ),
+        metric_row(
+            "Multicolumn",
+            "Correlation",
+            "US_Gross,Worldwide_Gross",
+            correlation_sql("movies", "US_Gross", "Worldwide_Gross"),
+        ),
+    ]
+)
+
+MOVIE_PROFILE_SQL = profile_rows("movies", MOVIE_COLUMNS)
+
+REGISTRATION_RECORDS_SQL = union(
+    [
+        metric_row("Column", "Completeness", "salary", completeness_sql("registrations", "salary")),
+        metric_row("Column", "Completeness", "loyalty_tier", "0", success=False),
+        metric_row("Column", "Mean", "comments", "0", success=False),
+        metric_row("Column", "Mean", "salary", mean_sql("registrations", "salary")),
+    ]
+)
+
+REGISTRATION_SUCCESS_METRICS_SQL = (
+    "SELECT entity, name, instance, value FROM ("
+    + REGISTRATION_RECORDS_SQL
+    + ") WHERE success"
+)
+
+REVIEW_SUITE_BY_CATEGORY_SQL = """
+WITH per_category AS (
+  SELECT product_category AS category,
+         CAST(COUNT(*) AS DOUBLE) AS size,
+         COUNT(review_id) / COUNT(*) AS complete,
+         COUNT(*) FILTER (WHERE star_rating BETWEEN 1 AND 5) / COUNT(*) AS in_range
+  FROM reviews GROUP BY product_category
+), ids AS (
+  SELECT product_category AS category, COUNT(*) AS n
+  FROM reviews WHERE review_id IS NOT NULL GROUP BY product_category, review_id
+), uniq AS (
+  SELECT category, COUNT(*) FILTER (WHERE n = 1) / SUM(n) AS unique_share
+  FROM ids GROUP BY category
+)
+SELECT p.category, 'size' AS "constraint", p.size AS value, p.size > 0 AS success
+FROM per_category p
+UNION ALL
+SELECT category, 'review_id complete', complete, complete = 1 FROM per_category
+UNION ALL
+SELECT category, 'star_rating range', in_range, in_range = 1 FROM per_category
+UNION ALL
+SELECT p.category, 'review_id unique', COALESCE(u.unique_share, 0),
+       COALESCE(u.unique_share = 1, FALSE)
+FROM per_category p LEFT JOIN uniq u ON p.category IS NOT DISTINCT FROM u.category
+"""
+
+
+def _reg(check, level, entity, name, instance, value, assertion=IS_ONE):
+    return (check, level, entity, name, instance, value, assertion)
+
+
+SIZE_NONZERO_SQL = report_sql(
+    [_reg("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE)]
+)
+
+SALARY_NON_NEGATIVE_SQL = report_sql(
+    [
+        _reg(
+            "Salary positive", "Error", "Column", "Compliance", "salary is non-negative",
+            compliance_sql("registrations", _SALARY_OK),
+        )
+    ]
+)
+
+REVIEW_ID_UNIQUE_SQL = report_sql(
+    [_reg("Keys", "Error", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"]))]
+)
+
+EMAIL_COMPLETE_SQL = report_sql(
+    [_reg("Email complete", "Error", "Column", "Completeness", "email", completeness_sql("registrations", "email"))]
+)
+
+_FIELDS_COMPLETE = [
+    _reg("Fields complete", "Error", "Column", "Completeness", c, completeness_sql("registrations", c))
+    for c in REGISTRATION_COLUMNS
+]
+
+ALL_FIELDS_COMPLETE_SQL = report_sql(_FIELDS_COMPLETE)
+
+STOCK_SUITE_SQL = report_sql(
+    [
+        _reg("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE),
+        _reg(
+            "Salary positive", "Error", "Column", "Compliance", "salary is non-negative",
+            compliance_sql("registrations", _SALARY_OK),
+        ),
+        *_FIELDS_COMPLETE,
+    ]
+)
+
+REVIEW_SUITE_SQL = report_sql(
+    [
+        _reg("Reviews sane", "Error", "Dataset", "Size", "*", size_sql("reviews"), POSITIVE),
+        _reg("Reviews sane", "Error", "Column", "Completeness", "review_id", completeness_sql("reviews", "review_id")),
+        _reg(
+            "Reviews sane", "Error", "Column", "Compliance", "star_rating is non-negative",
+            compliance_sql("reviews", "COALESCE(star_rating, 0.0) >= 0"),
+        ),
+        _reg("Reviews keys", "Warning", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"])),
+    ]
+)
+
+_MOVIE_CONSTRAINTS = [
+    _reg("Sanity", "Error", "Dataset", "Size", "*", size_sql("movies"), POSITIVE),
+    _reg(
+        "Sanity", "Error", "Column", "Compliance", "US_DVD_Sales is non-negative",
+        compliance_sql("movies", _DVD_OK),
+    ),
+    _reg("Uniqueness", "Error", "Column", "Uniqueness", "Title", uniqueness_sql("movies", ["Title"])),
+    _reg("Uniqueness", "Error", "Column", "Uniqueness", "US_DVD_Sales", uniqueness_sql("movies", ["US_DVD_Sales"])),
+]
+
+MOVIE_CHECKS_SQL = report_sql(_MOVIE_CONSTRAINTS)
+
+_MOVIE_WITH_RATINGS_SQL = report_sql(
+    [
+        *_MOVIE_CONSTRAINTS,
+        _reg("Ratings", "Warning", "Column", "Completeness", "IMDB_Rating", completeness_sql("movies", "IMDB_Rating")),
+    ]
+)
+
+MOVIE_CHECK_STATUS_SQL = f"""
+SELECT check_name, check_level,
+       CASE WHEN bool_and(check_success) THEN 'Success' ELSE check_level END AS status
+FROM ({_MOVIE_WITH_RATINGS_SQL})
+GROUP BY check_name, check_level
+"""
+
+MOVIE_CHECK_RESULTS_SQL = f"""
+SELECT check_name AS "check", check_level,
+       CASE WHEN check_success THEN 'Success' ELSE check_level END AS check_status,
+       CASE WHEN metric_instance = '*' THEN metric_name
+            ELSE metric_name || ' ' || metric_instance END AS "constraint",
+       CASE WHEN constraint_success THEN 'Success' ELSE 'Failure' END AS constraint_status,
+       constraint_message
+FROM ({MOVIE_CHECKS_SQL})
+"""
+
+MOVIE_VERIFICATION_METRICS_SQL = f"""
+SELECT DISTINCT metric_entity AS entity, metric_name AS name,
+       metric_instance AS instance, metric_value AS value
+FROM ({MOVIE_CHECKS_SQL})
+"""
+
+MOVIE_VERIFICATION_STATUS_SQL = f"""
+SELECT CASE WHEN bool_or(NOT check_success AND check_level = 'Error') THEN 'Error'
+            WHEN bool_or(NOT check_success AND check_level = 'Warning') THEN 'Warning'
+            ELSE 'Success' END AS status
+FROM ({_MOVIE_WITH_RATINGS_SQL})
+"""

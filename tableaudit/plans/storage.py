@@ -65,3 +65,27 @@ def sink_json_append(spark: SparkSession, data_dir: str) -> DataFrame:
     report = profile(movies).drop("success")
     back = append_twice(report, "json", scratch_path(spark, "report-json"))
     return back.select("entity", "name", "instance", F.col("value").cast("double"))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL over the same tables stating what the queries above return.
+
+REGISTRATIONS_ONCE_SQL = "SELECT * FROM registrations"
+
+_MOVIE_COLUMNS = (
+    "Creative_Type", "Director", "Distributor", "IMDB_Rating", "IMDB_Votes",
+    "MPAA_Rating", "Major_Genre", "Production_Budget", "Release_Date",
+    "Rotten_Tomatoes_Rating", "Running_Time_min", "Source", "Title",
+    "US_DVD_Sales", "US_Gross", "Worldwide_Gross",
+)
+
+_MOVIE_REPORT = (
+    "SELECT 'Dataset' AS entity, 'Size' AS name, '*' AS instance, "
+    "CAST(COUNT(*) AS DOUBLE) AS value FROM movies\n"
+    + "\n".join(
+        f"UNION ALL SELECT 'Column', 'Completeness', '{c}', COUNT({c}) / COUNT(*) FROM movies"
+        for c in _MOVIE_COLUMNS
+    )
+)
+
+MOVIE_REPORT_TWICE_SQL = f"{_MOVIE_REPORT}\nUNION ALL\n{_MOVIE_REPORT}"
