@@ -45,6 +45,7 @@ from tableaudit.operators.metrics import (
     METRIC_TYPE,
     AnalysisResult,
     run_analysis,
+    sql_literal,
     unique,
 )
 
@@ -148,70 +149,82 @@ class Check:
         return self.add(Correlation(first, second), assertion)
 
 
-@dataclass(frozen=True)
 class Verification:
-    """Checks evaluated over one shared analysis result."""
+    """Checks evaluated over one shared analysis result.
 
-    checks: tuple[Check, ...]
-    result: AnalysisResult
+    Each constraint's success and each check's success is computed once, as
+    a column beside the metric values, and every report refers to those
+    columns; the reports are then cheap projections of one aggregate row
+    (per group).
+    """
 
-    @property
-    def frame(self) -> DataFrame:
-        return self.result.frame
+    def __init__(self, checks: Iterable[Check], result: AnalysisResult):
+        self.checks = tuple(checks)
+        self.result = result
+        self._constraint_ids: dict[tuple[int, int], int] = {}
+        ok_cols = []
+        for k, check in enumerate(self.checks):
+            for j, c in enumerate(check.constraints):
+                n = len(ok_cols)
+                self._constraint_ids[(k, j)] = n
+                v = result.value(c.analyzer)
+                ok = v.isNotNull() & F.coalesce(c.assertion(v), F.lit(False))
+                ok_cols.append(ok.alias(f"_ok{n}"))
+        with_ok = result.frame.select("*", *ok_cols)
+        check_cols = []
+        for k, check in enumerate(self.checks):
+            ok = F.lit(True)
+            for j in range(len(check.constraints)):
+                ok = ok & F.col(f"_ok{self._constraint_ids[(k, j)]}")
+            check_cols.append(ok.alias(f"_check{k}"))
+        self.frame = with_ok.select("*", *check_cols)
 
     def _key_cols(self) -> list[Column]:
         return [column_ref(k) for k in self.result.keys]
 
-    def constraint_success(self, c: Constraint) -> Column:
-        v = self.result.value(c.analyzer)
-        return v.isNotNull() & F.coalesce(c.assertion(v), F.lit(False))
+    def _constraints(self):
+        for k, check in enumerate(self.checks):
+            for j, c in enumerate(check.constraints):
+                yield k, check, c, f"`_ok{self._constraint_ids[(k, j)]}`"
 
-    def constraint_message(self, c: Constraint) -> Column:
-        v = self.result.value(c.analyzer)
-        return (
-            F.when(v.isNull(), F.lit(self.result.reason(c.analyzer)))
-            .when(F.coalesce(c.assertion(v), F.lit(False)), F.lit(None))
-            .otherwise(
-                F.concat(
-                    F.lit("Value: "),
-                    v.cast("string"),
-                    F.lit(" does not meet the constraint requirement!"),
-                )
-            )
-            .cast("string")
-        )
+    def check_success(self, index: int) -> Column:
+        return F.col(f"_check{index}")
 
-    def check_success(self, check: Check) -> Column:
-        ok = F.lit(True)
-        for c in check.constraints:
-            ok = ok & self.constraint_success(c)
-        return ok
+    def check_status(self, index: int) -> Column:
+        return F.expr(self._check_status_sql(index))
 
-    def check_status(self, check: Check) -> Column:
-        return F.when(self.check_success(check), F.lit("Success")).otherwise(
-            F.lit(check.level)
+    def _check_status_sql(self, index: int) -> str:
+        level = sql_literal(self.checks[index].level)
+        return f"CASE WHEN `_check{index}` THEN 'Success' ELSE {level} END"
+
+    def _message_sql(self, c: Constraint, ok: str) -> str:
+        v = self.result.value_name(c.analyzer)
+        reason = sql_literal(self.result.reason(c.analyzer))
+        return (
+            f"CASE WHEN {v} IS NULL THEN {reason} WHEN {ok} THEN CAST(NULL AS STRING) "
+            f"ELSE concat('Value: ', CAST({v} AS STRING), "
+            "' does not meet the constraint requirement!') END"
         )
 
     def validation_array(self, with_metric: bool = True) -> Column:
-        """One ``validation`` record per constraint, in declaration order."""
+        """One ``validation`` record per constraint, in declaration order.
+
+        Built as one SQL expression over the precomputed success columns.
+        """
         items = []
-        for check in self.checks:
-            check_ok = self.check_success(check)
-            for c in check.constraints:
-                fields = [
-                    F.lit(check.description).alias("check_name"),
-                    F.lit(check.level).alias("check_level"),
-                    check_ok.alias("check_success"),
-                    F.lit(c.name).alias("constraint_name"),
-                    self.constraint_success(c).alias("constraint_success"),
-                    self.constraint_message(c).alias("constraint_message"),
-                ]
-                if with_metric:
-                    fields.append(
-                        self.result.metric_struct(c.analyzer).alias("constraint_metric")
-                    )
-                items.append(F.struct(*fields))
-        return F.array(*items)
+        for k, check, c, ok in self._constraints():
+            fields = (
+                f"'check_name', {sql_literal(check.description)}, "
+                f"'check_level', {sql_literal(check.level)}, "
+                f"'check_success', `_check{k}`, "
+                f"'constraint_name', {sql_literal(c.name)}, "
+                f"'constraint_success', {ok}, "
+                f"'constraint_message', {self._message_sql(c, ok)}"
+            )
+            if with_metric:
+                fields += f", 'constraint_metric', {self.result.metric_struct_sql(c.analyzer)}"
+            items.append(f"named_struct({fields})")
+        return F.expr("array(" + ", ".join(items) + ")")
 
     def validations(self) -> DataFrame:
         """Validation records as rows (group keys first when grouped)."""
@@ -235,23 +248,19 @@ class Verification:
 
     def check_results(self) -> DataFrame:
         """Check and constraint statuses as text, with the message."""
-        items = []
-        for check in self.checks:
-            status = self.check_status(check)
-            for c in check.constraints:
-                items.append(
-                    F.struct(
-                        F.lit(check.description).alias("check"),
-                        F.lit(check.level).alias("check_level"),
-                        status.alias("check_status"),
-                        F.lit(c.label).alias("constraint"),
-                        F.when(self.constraint_success(c), F.lit("Success"))
-                        .otherwise(F.lit("Failure"))
-                        .alias("constraint_status"),
-                        self.constraint_message(c).alias("constraint_message"),
-                    )
-                )
-        return self.frame.select(*self._key_cols(), F.inline(F.array(*items)))
+        items = [
+            "named_struct("
+            f"'check', {sql_literal(check.description)}, "
+            f"'check_level', {sql_literal(check.level)}, "
+            f"'check_status', {self._check_status_sql(k)}, "
+            f"'constraint', {sql_literal(c.label)}, "
+            f"'constraint_status', CASE WHEN {ok} THEN 'Success' ELSE 'Failure' END, "
+            f"'constraint_message', {self._message_sql(c, ok)})"
+            for k, check, c, ok in self._constraints()
+        ]
+        return self.frame.select(
+            *self._key_cols(), F.inline(F.expr("array(" + ", ".join(items) + ")"))
+        )
 
     def check_statuses(self) -> DataFrame:
         """One row per check: name, level and status."""
@@ -259,17 +268,17 @@ class Verification:
             F.struct(
                 F.lit(check.description).alias("check_name"),
                 F.lit(check.level).alias("check_level"),
-                self.check_status(check).alias("status"),
+                self.check_status(k).alias("status"),
             )
-            for check in self.checks
+            for k, check in enumerate(self.checks)
         ]
         return self.frame.select(*self._key_cols(), F.inline(F.array(*items)))
 
     def status(self) -> Column:
         """Overall verdict: the most severe status of any check."""
         worst = F.lit(0)
-        for check in self.checks:
-            sev = F.when(self.check_success(check), F.lit(0)).otherwise(
+        for k, check in enumerate(self.checks):
+            sev = F.when(self.check_success(k), F.lit(0)).otherwise(
                 F.lit(SEVERITY[check.level])
             )
             worst = F.greatest(worst, sev)

@@ -42,6 +42,11 @@ METRIC_TYPE = T.StructType(
 )
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unique(analyzers: Iterable[Analyzer]) -> tuple[Analyzer, ...]:
     """Analyzers without repeats, first occurrence kept."""
     seen: dict[Analyzer, None] = {}
@@ -68,20 +73,33 @@ class AnalysisResult:
     def reason(self, analyzer: Analyzer) -> str:
         return self.reasons[self.index(analyzer)]
 
-    def metric_struct(self, analyzer: Analyzer) -> Column:
-        """``metric`` record; a failed metric has success false and value 0."""
-        v = self.value(analyzer)
-        return F.struct(
-            F.lit(analyzer.entity).alias("entity"),
-            F.lit(analyzer.name).alias("name"),
-            F.lit(analyzer.instance).alias("instance"),
-            v.isNotNull().alias("success"),
-            F.coalesce(v, F.lit(0.0)).alias("value"),
+    def value_name(self, analyzer: Analyzer) -> str:
+        return f"`_v{self.index(analyzer)}`"
+
+    def metric_struct_sql(self, analyzer: Analyzer) -> str:
+        """``metric`` record as SQL; a failed metric has success false, value 0."""
+        v = self.value_name(analyzer)
+        return (
+            f"named_struct('entity', {sql_literal(analyzer.entity)}, "
+            f"'name', {sql_literal(analyzer.name)}, "
+            f"'instance', {sql_literal(analyzer.instance)}, "
+            f"'success', {v} IS NOT NULL, "
+            f"'value', coalesce({v}, CAST(0 AS DOUBLE)))"
         )
 
+    def metric_struct(self, analyzer: Analyzer) -> Column:
+        return F.expr(self.metric_struct_sql(analyzer))
+
     def metric_array(self, analyzers: Sequence[Analyzer] | None = None) -> Column:
+        """The ``metric`` records of ``analyzers`` (all by default) as one array.
+
+        Built as one SQL expression: a wide profile then costs one call to
+        the session, not several per metric.
+        """
         chosen = self.analyzers if analyzers is None else analyzers
-        return F.array(*[self.metric_struct(a) for a in chosen])
+        if not chosen:
+            return F.array().cast(T.ArrayType(METRIC_TYPE))
+        return F.expr("array(" + ", ".join(self.metric_struct_sql(a) for a in chosen) + ")")
 
     def metrics(self, analyzers: Sequence[Analyzer] | None = None) -> DataFrame:
         """Long format: group keys, then entity, name, instance, success, value."""

@@ -120,8 +120,8 @@ def batch_records(
             "input_num": F.count(F.lit(1)).cast("int"),
         },
     )
-    verification = Verification(tuple(checks), result)
-    return result.frame.select(
+    verification = Verification(checks, result)
+    return verification.frame.select(
         "location",
         (F.col("seq") - 1).cast("int").alias("checkpoint"),
         "datatype",
