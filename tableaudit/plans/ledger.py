@@ -29,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -311,6 +312,7 @@ def run_audit(
     run_timestamp: dt.datetime | None = None,
     columns: Sequence[str] | None = None,
     amount_column: str = "salary",
+    max_parallel: int = 8,
 ) -> DataFrame:
     """One audit run over every location of ``listing``; returns the new rows.
 
@@ -330,9 +332,13 @@ def run_audit(
     work = discover_batches(plan, listing).orderBy("location").collect()
     if not work:
         return empty_ledger(spark)
-    rows = union_all(
-        audit_batch(spark, w, root, columns, amount_column) for w in work
-    )
+    # Building a batch's plan runs its schema inference; batches are
+    # independent, so their plans are built concurrently.
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(work))) as pool:
+        batches = list(
+            pool.map(lambda w: audit_batch(spark, w, root, columns, amount_column), work)
+        )
+    rows = union_all(batches)
     rows.coalesce(1).write.mode("append").parquet(ledger_path)
     return load_ledger(spark, ledger_path).where(
         F.col("run_timestamp") == F.lit(ts).cast("timestamp")
