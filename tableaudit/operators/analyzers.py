@@ -328,14 +328,11 @@ class ApproxCountDistinct(Analyzer):
         return None if find_field(df.schema, self.column) else _missing(self.column)
 
     def states(self, df):
-        field = find_field(df.schema, self.column)
+        # The sketch is fed a 64-bit hash of each non-NULL value: every type
+        # is accepted and empty text counts as a value like any other.
         col = column_ref(self.column)
-        if not isinstance(
-            field.dataType,
-            (T.IntegerType, T.LongType, T.StringType, T.BinaryType),
-        ):
-            col = col.cast("string")
-        return {"h": (F.hll_sketch_agg(col, self.lg_config_k), SKETCH)}
+        hashed = F.when(col.isNotNull(), F.xxhash64(col))
+        return {"h": (F.hll_sketch_agg(hashed, self.lg_config_k), SKETCH)}
 
     def value(self, s):
         return F.hll_sketch_estimate(s["h"]).cast("double")
