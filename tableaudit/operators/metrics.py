@@ -148,11 +148,15 @@ def run_analysis(
     """
     chosen = unique(analyzers)
     reasons, values, states, grouped = _prepare(df, chosen)
-    aggs = [col.alias(name) for name, col, _ in states] or [
-        F.count(F.lit(1)).alias("_rows")
-    ]
+    aggs = [col.alias(name) for name, col, _ in states]
     key_cols = [column_ref(k) for k in keys]
-    frame = df.groupBy(*key_cols).agg(*aggs) if keys else df.agg(*aggs)
+    if keys:
+        frame = df.groupBy(*key_cols).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
+    elif aggs:
+        frame = df.agg(*aggs)
+    else:
+        # Only frequency metrics: they arrive as scalar subqueries on one row.
+        frame = df.sparkSession.range(1).select()
 
     for i in grouped:
         a = chosen[i]

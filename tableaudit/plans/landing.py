@@ -187,14 +187,32 @@ def profile_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_fingerprint(columns) -> F.Column:
+    """A 128-bit fingerprint of whole rows: equal rows, equal fingerprints.
+
+    Two 64-bit hashes over the values in opposite orders, each with the row's
+    NULL pattern, so rows that differ only in where a NULL sits differ too.
+    """
+    cols = [F.col(f"`{c}`") for c in columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(
+        F.xxhash64(nulls, *cols).alias("h1"),
+        F.xxhash64(*reversed(cols), nulls).alias("h2"),
+    )
+
+
 def uniqueness_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration ids held by more than one row, with rows and versions.
 
-    Whole rows are counted first (exact repeats collapse, NULL equals NULL),
-    then per id; both steps aggregate partially before their shuffle.
+    Rows are reduced to (id, fingerprint of the whole row) before any
+    shuffle, so long text columns never cross the network.  Both steps
+    aggregate partially first, which keeps an id holding a large share of
+    the rows to one record per partition.
     """
     reg = _registrations(spark, data_dir)
-    versions = reg.groupBy(*reg.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = reg.groupBy("id", row_fingerprint(reg.columns).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return (
         versions.groupBy("id")
         .agg(
