@@ -9,7 +9,7 @@ before any shuffle or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableaudit.operators.analyzers import NonNegative
@@ -259,6 +259,67 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(_landing(spark, data_dir), _registrations(spark, data_dir))
 
 
+def ledger_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every metric from a location's previous audited batch.
+
+    One row per distinct ledger row and successfully computed metric, with
+    the value of the same metric in the location's previous run (by
+    checkpoint, then run time) and the difference; NULL for a first run.
+    A sharp drop in completeness or compliance between batches shows up as
+    a large negative change.
+    """
+    history = L.metric_history(_ledger(spark, data_dir)).where("success")
+    previous = Window.partitionBy("location", "name", "instance").orderBy(
+        "new_checkpoint", "run_timestamp"
+    )
+    return history.select(
+        "location",
+        "new_checkpoint",
+        "run_timestamp",
+        "name",
+        "instance",
+        "value",
+        F.lag("value").over(previous).alias("previous_value"),
+    ).withColumn("change", F.col("value") - F.col("previous_value"))
+
+
+def late_registrations(
+    spark: SparkSession, data_dir: str, days: int = 30
+) -> DataFrame:
+    """Per location: rows registered more than ``days`` before their file arrived.
+
+    Each row meets its file's arrival time through a join with the file
+    listing (one row per file, which Spark broadcasts when it is small);
+    counts are then taken per file and summed per location.
+    """
+    reg = _registrations(spark, data_dir)
+    landing = _landing(spark, data_dir).select("file_id", "location", "arrived_at")
+    per_file = reg.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("registration_dttm").alias("earliest"),
+    )
+    late_per_file = (
+        reg.join(landing.select("file_id", "arrived_at"), "file_id")
+        .where(
+            F.col("registration_dttm")
+            < F.col("arrived_at") - F.make_interval(days=F.lit(days))
+        )
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("late"))
+    )
+    files = landing.join(per_file, "file_id").join(late_per_file, "file_id", "left")
+    return files.groupBy("location").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("late_rows"),
+        F.try_divide(F.coalesce(F.sum("late"), F.lit(0)), F.sum("rows"))
+        .cast("double")
+        .alias("late_share"),
+        F.max(
+            F.datediff(F.to_date("arrived_at"), F.to_date("earliest"))
+        ).alias("max_delay_days"),
+    )
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL over the same tables stating what the queries above return.
 
@@ -347,3 +408,33 @@ SELECT location, seq,
        COUNT(DISTINCT header) > 1 AS quarantined
 FROM files GROUP BY location, seq
 """
+
+METRIC_DRIFT_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM audit_ledger),
+     items AS (SELECT location, new_checkpoint, run_timestamp, UNNEST(metrics) AS m FROM runs),
+     ok AS (SELECT location, new_checkpoint, run_timestamp, m.name AS name,
+                   m.instance AS instance, m.value AS value
+            FROM items WHERE m.success)
+SELECT location, new_checkpoint, run_timestamp, name, instance, value,
+       LAG(value) OVER (PARTITION BY location, name, instance
+                        ORDER BY new_checkpoint, run_timestamp) AS previous_value,
+       value - LAG(value) OVER (PARTITION BY location, name, instance
+                                ORDER BY new_checkpoint, run_timestamp) AS change
+FROM ok
+"""
+
+LATE_REGISTRATIONS_SQL = """
+WITH j AS (
+  SELECT f.location, f.file_id, f.arrived_at, r.registration_dttm
+  FROM registrations r JOIN landing_files f ON r.file_id = f.file_id
+), per_file AS (
+  SELECT location, file_id, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE registration_dttm < arrived_at - INTERVAL 30 DAY) AS late,
+         date_diff('day', CAST(MIN(registration_dttm) AS DATE), CAST(MAX(arrived_at) AS DATE))
+           AS delay
+  FROM j GROUP BY location, file_id
+)
+SELECT location, CAST(SUM(rows) AS BIGINT) AS rows, CAST(SUM(late) AS BIGINT) AS late_rows,
+       SUM(late) / SUM(rows) AS late_share, CAST(MAX(delay) AS INTEGER) AS max_delay_days
+FROM per_file GROUP BY location
+"""

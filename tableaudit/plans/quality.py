@@ -390,6 +390,31 @@ def movie_quality(spark: SparkSession, json_paths) -> tuple[DataFrame, DataFrame
     )
 
 
+def review_vote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: share of reviews whose helpful votes do not exceed total votes.
+
+    A Warning-level compliance check; a review missing either count does not
+    comply.  One shared aggregation grouped by category.
+    """
+    rule = Compliance("helpful within total", "helpful_votes <= total_votes")
+    result = run_analysis(
+        _reviews(spark, data_dir).select(
+            "product_category", "helpful_votes", "total_votes"
+        ),
+        [Size(), rule],
+        keys=["product_category"],
+    )
+    value = result.value(rule)
+    return result.frame.select(
+        F.col("product_category").alias("category"),
+        result.value(Size()).cast("bigint").alias("reviews"),
+        value.alias("value"),
+        F.when(F.coalesce(value == 1.0, F.lit(False)), F.lit("Success"))
+        .otherwise(F.lit(WARNING))
+        .alias("status"),
+    )
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL over the same tables stating what the queries above return.
 
@@ -635,3 +660,11 @@ SELECT CASE WHEN bool_or(NOT check_success AND check_level = 'Error') THEN 'Erro
             ELSE 'Success' END AS status
 FROM ({_MOVIE_WITH_RATINGS_SQL})
 """
+
+VOTE_CONSISTENCY_SQL = """
+SELECT product_category AS category, COUNT(*) AS reviews,
+       COUNT(*) FILTER (WHERE helpful_votes <= total_votes) / COUNT(*) AS value,
+       CASE WHEN COUNT(*) FILTER (WHERE helpful_votes <= total_votes) = COUNT(*)
+            THEN 'Success' ELSE 'Warning' END AS status
+FROM reviews GROUP BY product_category
+"""

@@ -47,3 +47,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+ADDED = [
+    (L.ledger_metric_drift, L.METRIC_DRIFT_SQL),
+    (L.late_registrations, L.LATE_REGISTRATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_added_queries_match_sql(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(query(spark, data_dir), data_dir, sql)

@@ -41,3 +41,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_vote_consistency(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(Q.review_vote_consistency(spark, data_dir), data_dir, Q.VOTE_CONSISTENCY_SQL)
