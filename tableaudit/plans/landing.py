@@ -438,3 +438,25 @@ SELECT location, CAST(SUM(rows) AS BIGINT) AS rows, CAST(SUM(late) AS BIGINT) AS
        SUM(late) / SUM(rows) AS late_share, CAST(MAX(delay) AS INTEGER) AS max_delay_days
 FROM per_file GROUP BY location
 """
+
+_LEDGER_COLUMNS = """location, checkpoint, datatype, run_timestamp, validation_type, new_checkpoint,
+       input_files, input_num, metrics,
+       list_transform(validation, lambda v: struct_pack(
+           check_name := v.check_name, check_level := v.check_level,
+           check_success := v.check_success, constraint_name := v.constraint_name,
+           constraint_success := v.constraint_success,
+           constraint_message := v.constraint_message)) AS validation"""
+
+LEDGER_WITH_SEEDS_SQL = f"""
+SELECT {_LEDGER_COLUMNS} FROM audit_ledger
+UNION ALL
+SELECT DISTINCT location, 0, string_split(location, '/')[-1],
+       TIMESTAMPTZ '1970-01-01 00:00:00+00', 'default', 0, [], 0, [], []
+FROM landing_files
+WHERE location NOT IN (SELECT location FROM audit_ledger)
+"""
+
+LATEST_LEDGER_ROWS_SQL = f"""
+SELECT {_LEDGER_COLUMNS} FROM audit_ledger
+QUALIFY run_timestamp = max(run_timestamp) OVER (PARTITION BY location)
+"""

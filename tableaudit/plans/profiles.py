@@ -189,3 +189,35 @@ SELECT id,
         first_name, last_name] AS components
 FROM registrations
 """
+
+NEWEST_PROFILE_VERSIONS_SQL = """
+SELECT * FROM user_profiles
+QUALIFY updated_at = max(updated_at) OVER (PARTITION BY user_id)
+"""
+
+FLAT_PROFILES_SQL = (
+    "SELECT "
+    + ", ".join(f"{expr} AS {name}" for name, expr in _FLAT_PROFILE_COLUMNS.items())
+    + " FROM user_profiles"
+)
+
+_FULL = (
+    "CASE WHEN first_name IS NULL AND last_name IS NULL THEN NULL "
+    "ELSE concat_ws(' ', first_name, last_name) END"
+)
+
+_LETTERS = (
+    "map_from_entries(list_transform(range(length(last_name)), lambda i: "
+    "struct_pack(key := CAST(i AS VARCHAR), value := substring(last_name, i + 1, 1))))"
+)
+
+LAST_NAME_LETTERS_SQL = f"SELECT id, last_name, {_LETTERS} AS last_letters FROM registrations"
+
+NAME_RECORDS_SQL = f"""
+SELECT id, struct_pack(
+    full := {_FULL}, first := first_name, last := last_name,
+    last_letters := {_LETTERS},
+    components := [{_FULL}, first_name, last_name],
+    name := struct_pack(full := {_FULL}, first := first_name, last := last_name)) AS name
+FROM registrations
+"""

@@ -89,3 +89,17 @@ _MOVIE_REPORT = (
 )
 
 MOVIE_REPORT_TWICE_SQL = f"{_MOVIE_REPORT}\nUNION ALL\n{_MOVIE_REPORT}"
+
+# Ledger rows with validation entries lacking constraint_metric.
+LEDGER_WITHOUT_METRIC_SQL = """
+SELECT location, checkpoint, datatype, run_timestamp, validation_type, new_checkpoint,
+       input_files, input_num, metrics,
+       list_transform(validation, lambda v: struct_pack(
+           check_name := v.check_name, check_level := v.check_level,
+           check_success := v.check_success, constraint_name := v.constraint_name,
+           constraint_success := v.constraint_success,
+           constraint_message := v.constraint_message)) AS validation
+FROM audit_ledger
+"""
+
+LEDGER_TWICE_SQL = f"{LEDGER_WITHOUT_METRIC_SQL}\nUNION ALL\n{LEDGER_WITHOUT_METRIC_SQL}"

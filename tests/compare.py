@@ -64,3 +64,27 @@ def assert_same(df: DataFrame, data_dir: str, sql: str, ordered: bool = False) -
         assert not missing and not extra, (
             f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
         )
+
+
+def canon(value):
+    """Nested values compared by content: records and maps by key, lists in order."""
+    if isinstance(value, Row):
+        value = value.asDict(recursive=True)
+    if isinstance(value, dict):
+        return tuple(sorted(((k, canon(v)) for k, v in value.items()), key=repr))
+    if isinstance(value, (list, tuple)):
+        return tuple(canon(v) for v in value)
+    return norm(value)
+
+
+def assert_same_nested(df: DataFrame, data_dir: str, sql: str) -> None:
+    con = duck(data_dir)
+    rel = con.sql(sql)
+    cols = rel.columns
+    expected = Counter(canon(dict(zip(cols, r))) for r in rel.fetchall())
+    got = Counter(canon(r.asDict(recursive=True)) for r in df.collect())
+    assert list(df.columns) == list(cols), (df.columns, cols)
+    missing, extra = expected - got, got - expected
+    assert not missing and not extra, (
+        f"missing {list(missing.items())[:2]} extra {list(extra.items())[:2]}"
+    )
