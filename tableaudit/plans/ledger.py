@@ -291,18 +291,60 @@ def audit_batch(
     )
 
 
-def _next_run_time(ledger: DataFrame, requested: dt.datetime | None) -> dt.datetime:
-    """A run time later than every recorded one (wall clock when possible)."""
-    ts = requested or now_utc()
-    if requested is None:
+def _next_run_time(
+    ledger: DataFrame, requested: dt.datetime | None, after: dt.datetime | None = None
+) -> dt.datetime:
+    """A run time later than every recorded one (wall clock when possible).
+
+    ``after`` is the latest run time already known to the caller; only when
+    it is missing is the ledger asked for its latest run time.
+    """
+    if requested is not None:
+        return requested
+    ts = now_utc()
+    last = after
+    if last is None:
         last = ledger.agg(F.max("run_timestamp")).first()[0]
-        if last is not None:
-            if last.tzinfo is None:
-                last = last.astimezone().astimezone(dt.timezone.utc)
-            ts = max(ts, last + dt.timedelta(microseconds=1))
+        if last is not None and last.tzinfo is None:
+            last = last.astimezone().astimezone(dt.timezone.utc)
+    if last is not None:
+        ts = max(ts, last + dt.timedelta(microseconds=1))
     return ts
 
 
+def _audit_once(
+    spark: SparkSession,
+    ledger_path: str,
+    listing: DataFrame,
+    root: str | None,
+    datatypes: Iterable[str] | None,
+    run_timestamp: dt.datetime | None,
+    columns: Sequence[str] | None,
+    amount_column: str,
+    max_parallel: int,
+    after: dt.datetime | None = None,
+) -> tuple[dt.datetime, int]:
+    """One run; returns its run time and the number of ledger rows appended."""
+    ledger = load_ledger(spark, ledger_path)
+    ts = _next_run_time(ledger, run_timestamp, after)
+    plan = plan_next(
+        bootstrap_ledger(ledger, listing), ts, order=("new_checkpoint", "run_timestamp")
+    )
+    if datatypes is not None:
+        plan = plan.where(F.col("datatype").isin(list(datatypes)))
+    work = discover_batches(plan, listing).orderBy("location").collect()
+    if not work:
+        return ts, 0
+    # Building a batch's plan runs its schema inference; batches are
+    # independent, so their plans are built concurrently.
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(work))) as pool:
+        batches = list(
+            pool.map(lambda w: audit_batch(spark, w, root, columns, amount_column), work)
+        )
+    union_all(batches).coalesce(1).write.mode("append").parquet(ledger_path)
+    return ts, len(work)
+
+
 def run_audit(
     spark: SparkSession,
     ledger_path: str,
@@ -322,24 +364,12 @@ def run_audit(
     the run to locations of those formats.  The appended rows are returned
     as read back from the ledger.
     """
-    ledger = load_ledger(spark, ledger_path)
-    ts = _next_run_time(ledger, run_timestamp)
-    plan = plan_next(
-        bootstrap_ledger(ledger, listing), ts, order=("new_checkpoint", "run_timestamp")
+    ts, appended = _audit_once(
+        spark, ledger_path, listing, root, datatypes, run_timestamp,
+        columns, amount_column, max_parallel,
     )
-    if datatypes is not None:
-        plan = plan.where(F.col("datatype").isin(list(datatypes)))
-    work = discover_batches(plan, listing).orderBy("location").collect()
-    if not work:
+    if not appended:
         return empty_ledger(spark)
-    # Building a batch's plan runs its schema inference; batches are
-    # independent, so their plans are built concurrently.
-    with ThreadPoolExecutor(max_workers=min(max_parallel, len(work))) as pool:
-        batches = list(
-            pool.map(lambda w: audit_batch(spark, w, root, columns, amount_column), work)
-        )
-    rows = union_all(batches)
-    rows.coalesce(1).write.mode("append").parquet(ledger_path)
     return load_ledger(spark, ledger_path).where(
         F.col("run_timestamp") == F.lit(ts).cast("timestamp")
     )
@@ -352,6 +382,8 @@ def catch_up(
     root: str | None = None,
     datatypes: Iterable[str] | None = None,
     columns: Sequence[str] | None = None,
+    amount_column: str = "salary",
+    max_parallel: int = 8,
     max_runs: int | None = None,
 ) -> DataFrame:
     """Repeat audit runs until a run appends nothing; returns all new rows.
@@ -359,17 +391,23 @@ def catch_up(
     Each run advances every location by at most one batch and is appended
     before the next run plans, so a stop at any point resumes cleanly.
     """
-    before = load_ledger(spark, ledger_path).agg(F.max("run_timestamp")).first()[0]
-    runs = 0
+    first = load_ledger(spark, ledger_path).agg(F.max("run_timestamp")).first()[0]
+    if first is not None and first.tzinfo is None:
+        first = first.astimezone().astimezone(dt.timezone.utc)
+    last, runs = first, 0
     while max_runs is None or runs < max_runs:
-        appended = run_audit(spark, ledger_path, listing, root, datatypes, columns=columns)
+        ts, appended = _audit_once(
+            spark, ledger_path, listing, root, datatypes, None,
+            columns, amount_column, max_parallel, after=last,
+        )
         runs += 1
-        if appended.isEmpty():
+        if not appended:
             break
+        last = ts
     after = load_ledger(spark, ledger_path)
-    if before is None:
+    if first is None:
         return after
-    return after.where(F.col("run_timestamp") > F.lit(before).cast("timestamp"))
+    return after.where(F.col("run_timestamp") > F.lit(first).cast("timestamp"))
 
 
 def list_landing_files(
