@@ -133,3 +133,22 @@ def test_window_group_limit_before_shuffle(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("t"))
     plan = latest_per_key(df, ["k"], "t")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_enrichment_appends_again_on_rerun(spark, tmp_path):
+    from tableaudit.plans.profiles import enrich_with_names
+    from tableaudit.sources.formats import write
+
+    # Made-up users written as two Avro files.
+    users = spark.createDataFrame(
+        [(1, "Ann", "Li"), (2, None, "")], "id long, first_name string, last_name string"
+    )
+    source = str(tmp_path / "users")
+    write(users.repartition(2), "avro", source, mode="overwrite")
+    target = str(tmp_path / "nested")
+    first = enrich_with_names(spark, source, target).count()
+    second = enrich_with_names(spark, source, target)
+    assert first == 2 and second.count() == 4
+    names = {r.id: r.name for r in second.collect()}
+    assert names[2].full == "" and names[2].last_letters == {}
+    assert names[1].components == ["Ann Li", "Ann", "Li"]
