@@ -199,12 +199,15 @@ def read_csv_batch(
     spark: SparkSession,
     files: Sequence[tuple[str, str | None, int]],
     columns: Sequence[str] | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read one batch of CSV files so that values count under their own names.
 
     Files are grouped by header line (``(path, header, size)`` triples; an
-    unknown header makes its own group) and each group is one read with its
-    own type inference.  The groups are then aligned by column name and
+    unknown header makes its own group) and each group is one read.  Without
+    ``schema`` each group infers its types; with it, the declared types are
+    laid out in the group's own header order, so the batch is read in a
+    single pass.  The groups are then aligned by column name and
     concatenated.  Files holding only a header add no rows and are skipped
     unless the whole batch is such files.
     """
@@ -216,15 +219,26 @@ def read_csv_batch(
     for path, header, _ in chosen:
         key = header if header is not None else ("unknown", path)
         groups.setdefault(key, []).append(path)
-    frames = [
-        read_csv(spark, paths, enforceSchema="false") for paths in groups.values()
-    ]
+
+    def read_group(header: object, paths: list[str]) -> DataFrame:
+        if schema is None:
+            return read_csv(spark, paths, enforceSchema="false")
+        if isinstance(header, str):
+            names = header.split(",")
+            laid_out = T.StructType(
+                [
+                    schema[n] if n in schema.names else T.StructField(n, T.StringType())
+                    for n in names
+                ]
+            )
+            return read_csv(spark, paths, schema=laid_out)
+        return read_csv(spark, paths, schema=schema, enforceSchema="false")
+
+    frames = [read_group(h, paths) for h, paths in groups.items()]
     names = list(columns) if columns is not None else list(frames[0].columns)
     types = {}
     for n in names:
-        found = [
-            f.schema[n].dataType for f in frames if n in f.columns
-        ]
+        found = [f.schema[n].dataType for f in frames if n in f.columns]
         types[n] = _common_type(found) if found else T.StringType()
     aligned = [
         f.select(
@@ -245,10 +259,15 @@ def read_batch(
     datatype: str,
     files: Sequence[tuple[str, str | None, int]],
     columns: Sequence[str] | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Read a batch with the reader its location's data type selects."""
+    """Read a batch with the reader its location's data type selects.
+
+    ``schema`` (CSV only) declares the column types instead of inferring
+    them per batch.
+    """
     if datatype == "csv":
-        return read_csv_batch(spark, files, columns)
+        return read_csv_batch(spark, files, columns, schema)
     if datatype == "avro":
         df = read_avro(spark, [p for p, _, _ in files])
         return df.select(*columns) if columns is not None else df
@@ -265,13 +284,14 @@ def audit_batch(
     root: str | None,
     columns: Sequence[str] | None = None,
     amount_column: str = "salary",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """One ledger row for one planned batch (lazy, one aggregate scan).
 
     The profile and the suite share one aggregation over the batch.
     """
     files = [(_join_path(root, f["path"]), f["header"], f["size_bytes"]) for f in work["files"]]
-    batch = read_batch(spark, work["datatype"], files, columns)
+    batch = read_batch(spark, work["datatype"], files, columns, schema)
     suite = SUITES[work["validation_type"]]
     analyzers = profile_analyzers(batch.columns)
     result = verify(batch, suite(batch.columns, amount_column), extra=analyzers)
@@ -323,6 +343,7 @@ def _audit_once(
     amount_column: str,
     max_parallel: int,
     after: dt.datetime | None = None,
+    schema: T.StructType | None = None,
 ) -> tuple[dt.datetime, int]:
     """One run; returns its run time and the number of ledger rows appended."""
     ledger = load_ledger(spark, ledger_path)
@@ -339,7 +360,9 @@ def _audit_once(
     # independent, so their plans are built concurrently.
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(work))) as pool:
         batches = list(
-            pool.map(lambda w: audit_batch(spark, w, root, columns, amount_column), work)
+            pool.map(
+                lambda w: audit_batch(spark, w, root, columns, amount_column, schema), work
+            )
         )
     union_all(batches).coalesce(1).write.mode("append").parquet(ledger_path)
     return ts, len(work)
@@ -355,18 +378,20 @@ def run_audit(
     columns: Sequence[str] | None = None,
     amount_column: str = "salary",
     max_parallel: int = 8,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """One audit run over every location of ``listing``; returns the new rows.
 
     ``listing`` is the file manifest (``location``, ``path`` relative to
     ``root``, ``seq``, ``size_bytes`` and, for CSV, ``header``); see
     ``list_landing_files`` to build one from storage.  ``datatypes`` limits
-    the run to locations of those formats.  The appended rows are returned
-    as read back from the ledger.
+    the run to locations of those formats.  CSV types are inferred per batch
+    unless ``schema`` declares them.  The appended rows are returned as read
+    back from the ledger.
     """
     ts, appended = _audit_once(
         spark, ledger_path, listing, root, datatypes, run_timestamp,
-        columns, amount_column, max_parallel,
+        columns, amount_column, max_parallel, schema=schema,
     )
     if not appended:
         return empty_ledger(spark)
@@ -385,6 +410,7 @@ def catch_up(
     amount_column: str = "salary",
     max_parallel: int = 8,
     max_runs: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Repeat audit runs until a run appends nothing; returns all new rows.
 
@@ -398,7 +424,7 @@ def catch_up(
     while max_runs is None or runs < max_runs:
         ts, appended = _audit_once(
             spark, ledger_path, listing, root, datatypes, None,
-            columns, amount_column, max_parallel, after=last,
+            columns, amount_column, max_parallel, after=last, schema=schema,
         )
         runs += 1
         if not appended:

@@ -168,3 +168,27 @@ def test_listing_from_storage(spark, landing):
     assert set(listed) == {"in/z/csv/s1/userdata7.csv", "in/z/csv/s1/userdata17.csv"}
     row = listed["in/z/csv/s1/userdata17.csv"]
     assert (row.location, row.seq, row.format) == ("in/z/csv", 17, "csv")
+
+
+def test_declared_schema_reads_by_header_names(spark, tmp_path, landing):
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("salary", T.DoubleType()),
+        ]
+    )
+    loc = "in/declared/csv"
+    landing.csv(loc, "s1", 1, HEADER, ["1,Ann,10", "2,,-3"])
+    landing.csv(loc, "s2", 1, "salary,id,name", ["4,3,Cy"])
+    ledger = str(tmp_path / "ledger")
+    row = run_audit(
+        spark, ledger, landing.listing(), root=landing.root, schema=schema
+    ).collect()[0]
+    m = metrics_of(row)
+    assert m[("Size", "*")] == (True, 3.0)
+    assert m[("Completeness", "name")] == (True, 2 / 3)
+    pay = [v for v in row.validation if v.check_name == "Salary positive"][0]
+    assert pay.constraint_metric.value == 2 / 3
