@@ -283,6 +283,43 @@ def ledger_metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("change", F.col("value") - F.col("previous_value"))
 
 
+def batch_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's newest audited batch against the mean of its earlier ones.
+
+    One row per location and successfully computed metric of its newest run
+    (highest checkpoint, then latest run time): the value, the mean of the
+    same metric over the location's earlier runs (NULL without history) and
+    their difference.  Distinct ledger rows only.
+    """
+    history = L.metric_history(_ledger(spark, data_dir)).where("success")
+    ordered = Window.partitionBy("location").orderBy(
+        F.desc("new_checkpoint"), F.desc("run_timestamp")
+    )
+    runs = (
+        history.select("location", "new_checkpoint", "run_timestamp")
+        .distinct()
+        .withColumn("_newest", F.dense_rank().over(ordered) == 1)
+    )
+    tagged = history.join(runs, ["location", "new_checkpoint", "run_timestamp"])
+    newest = tagged.where("_newest").select(
+        "location", "new_checkpoint", "name", "instance", "value"
+    )
+    earlier = (
+        tagged.where(~F.col("_newest"))
+        .groupBy("location", "name", "instance")
+        .agg(F.avg("value").alias("earlier_mean"))
+    )
+    return newest.join(earlier, ["location", "name", "instance"], "left").select(
+        "location",
+        "new_checkpoint",
+        "name",
+        "instance",
+        "value",
+        "earlier_mean",
+        (F.col("value") - F.col("earlier_mean")).alias("difference"),
+    )
+
+
 def late_registrations(
     spark: SparkSession, data_dir: str, days: int = 30
 ) -> DataFrame:
@@ -460,3 +497,22 @@ LATEST_LEDGER_ROWS_SQL = f"""
 SELECT {_LEDGER_COLUMNS} FROM audit_ledger
 QUALIFY run_timestamp = max(run_timestamp) OVER (PARTITION BY location)
 """
+
+BATCH_COMPARISON_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM audit_ledger),
+     items AS (SELECT location, new_checkpoint, run_timestamp, UNNEST(metrics) AS m FROM runs),
+     ok AS (SELECT location, new_checkpoint, run_timestamp, m.name AS name,
+                   m.instance AS instance, m.value AS value FROM items WHERE m.success),
+     ranked AS (
+       SELECT *, DENSE_RANK() OVER (PARTITION BY location
+                 ORDER BY new_checkpoint DESC, run_timestamp DESC) = 1 AS newest
+       FROM (SELECT DISTINCT location, new_checkpoint, run_timestamp FROM ok)),
+     tagged AS (SELECT ok.*, ranked.newest FROM ok JOIN ranked
+                USING (location, new_checkpoint, run_timestamp)),
+     earlier AS (SELECT location, name, instance, AVG(value) AS earlier_mean
+                 FROM tagged WHERE NOT newest GROUP BY location, name, instance)
+SELECT t.location, t.new_checkpoint, t.name, t.instance, t.value, e.earlier_mean,
+       t.value - e.earlier_mean AS difference
+FROM tagged t LEFT JOIN earlier e USING (location, name, instance)
+WHERE t.newest
+"""

@@ -220,3 +220,25 @@ def test_schema_types(people):
     ) or [f.dataType for f in df.schema.fields] == [
         T.StringType(), T.StringType(), T.StringType(), T.BooleanType(), T.DoubleType()
     ]
+
+
+def test_rollup_of_sketches_and_counts(spark):
+    from tableaudit.operators import run_rollup
+
+    # Made-up rows in files of two batches; file 3 has no rows.
+    rows = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "b"), (2, None), (4, "c")], "file_id int, v string"
+    )
+    files = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y"), (4, "z")], "file_id int, batch string")
+    analyzers = [Size(), Completeness("v"), ApproxCountDistinct("v")]
+    result = run_rollup(
+        rows,
+        analyzers,
+        inner_keys=["file_id"],
+        attach=lambda per_file: files.join(per_file, "file_id", "left"),
+        keys=["batch"],
+    )
+    got = {r.batch: (r._v0, r._v1, r._v2) for r in result.frame.collect()}
+    assert got["x"] == (4.0, 0.75, 2.0)
+    assert got["y"][:2] == (0.0, None)
+    assert got["z"] == (1.0, 1.0, 1.0)

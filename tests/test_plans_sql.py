@@ -52,6 +52,7 @@ def test_matches_reference_sql(spark, request, folder, query, sql, ordered):
 ADDED = [
     (L.ledger_metric_drift, L.METRIC_DRIFT_SQL),
     (L.late_registrations, L.LATE_REGISTRATIONS_SQL),
+    (L.batch_profile_comparison, L.BATCH_COMPARISON_SQL),
 ]
 
 
