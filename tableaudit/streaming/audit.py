@@ -91,13 +91,14 @@ def stream_audit(
     ledger_path: str,
     checkpoint_path: str,
     amount_column: str = "salary",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Start the audit stream over CSV files below ``source``.
 
-    Runs with ``availableNow``: it audits every file present, in as many
-    micro-batches as ``max_files_per_trigger`` asks for, then stops.  Call
-    it again later (same checkpoint) to audit files that arrived since.
+    Runs with ``availableNow``: it audits every file present, at most
+    ``max_files_per_trigger`` files per micro-batch (which bounds the file
+    list a ledger row carries), then stops.  Call it again later (same
+    checkpoint) to audit files that arrived since.
     """
     options = {
         k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("header", "inferSchema")
@@ -110,8 +111,7 @@ def stream_audit(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(source).select("*", F.col("_metadata.file_path").alias("_file"))
     columns = [f.name for f in schema.fields]
 
