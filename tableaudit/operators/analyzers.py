@@ -1,9 +1,10 @@
 """Analyzers: descriptions of one data-quality metric each.
 
 An analyzer does not compute anything by itself.  It contributes aggregate
-*states* (plain Spark aggregate expressions) to a shared aggregation and then
-turns those states into one ``double`` value, or NULL when the value is
-undefined.  Because every analyzer is expressed this way, any number of them
+*states* (Spark SQL aggregate expressions, as text) to a shared aggregation
+and then turns those states into one ``double`` value, or NULL when the value
+is undefined.  Text keeps planning cheap: each state is one expression handed
+to the session, however many columns a profile covers.  Because every analyzer is expressed this way, any number of them
 over one table becomes a single ``Aggregate`` node, i.e. one scan with
 partial (map-side) aggregation, whatever the number of columns.
 
@@ -40,9 +41,14 @@ SUM = "sum"
 SKETCH = "sketch"
 
 
+def quoted(name: str) -> str:
+    """A top-level field name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_ref(name: str) -> Column:
     """A Column for a top-level field, whatever characters its name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def find_field(schema: T.StructType, name: str) -> T.StructField | None:
@@ -103,12 +109,13 @@ class Analyzer:
         """Reason why the analyzer cannot run on ``df``, or None."""
         return None
 
-    def states(self, df: DataFrame) -> dict[str, tuple[Column, str]]:
-        """Aggregate state columns by local name, each with its roll-up kind."""
+    def states(self, df: DataFrame) -> dict[str, tuple[str, str]]:
+        """Aggregate states by local name: SQL text and roll-up kind."""
         raise NotImplementedError
 
-    def value(self, s: dict[str, Column]) -> Column:
-        """The metric as a double from the state columns; NULL if undefined."""
+    def value(self, s: dict[str, str]) -> str:
+        """SQL text of the metric as a double, given the state column names;
+        NULL when undefined."""
         raise NotImplementedError
 
     def undefined_reason(self) -> str:
@@ -133,10 +140,10 @@ class Size(Analyzer):
         return "Size(None)"
 
     def states(self, df):
-        return {"n": (F.count(F.lit(1)), COUNT)}
+        return {"n": ("count(1)", COUNT)}
 
     def value(self, s):
-        return s["n"].cast("double")
+        return f"CAST({s['n']} AS DOUBLE)"
 
 
 @dataclass(frozen=True)
@@ -153,13 +160,10 @@ class Completeness(Analyzer):
         return None if find_field(df.schema, self.column) else _missing(self.column)
 
     def states(self, df):
-        return {
-            "n": (F.count(F.lit(1)), COUNT),
-            "k": (F.count(column_ref(self.column)), COUNT),
-        }
+        return {"n": ("count(1)", COUNT), "k": (f"count({quoted(self.column)})", COUNT)}
 
     def value(self, s):
-        return F.try_divide(s["k"], s["n"]).cast("double")
+        return f"CAST(try_divide({s['k']}, {s['n']}) AS DOUBLE)"
 
 
 @dataclass(frozen=True)
@@ -176,25 +180,22 @@ class Compliance(Analyzer):
     def describe(self) -> str:
         return f"Compliance({self.rule},{self.predicate},None)"
 
-    def predicate_column(self, df: DataFrame) -> Column:
-        return F.expr(self.predicate)
+    def predicate_sql(self, df: DataFrame) -> str:
+        return self.predicate
 
     def precondition(self, df):
         try:
-            df.select(self.predicate_column(df).cast("boolean")).schema
+            df.selectExpr(f"CAST(({self.predicate_sql(df)}) AS BOOLEAN)").schema
         except Exception as err:  # analysis errors name the reason
             return f"Can't execute the assertion: {err}".split("\n")[0]
         return None
 
     def states(self, df):
-        satisfied = F.coalesce(self.predicate_column(df).cast("boolean"), F.lit(False))
-        return {
-            "n": (F.count(F.lit(1)), COUNT),
-            "k": (F.count_if(satisfied), COUNT),
-        }
+        satisfied = f"coalesce(CAST(({self.predicate_sql(df)}) AS BOOLEAN), false)"
+        return {"n": ("count(1)", COUNT), "k": (f"count_if({satisfied})", COUNT)}
 
     def value(self, s):
-        return F.try_divide(s["k"], s["n"]).cast("double")
+        return f"CAST(try_divide({s['k']}, {s['n']}) AS DOUBLE)"
 
 
 @dataclass(frozen=True)
@@ -214,12 +215,12 @@ class NonNegative(Compliance):
     def name(self) -> str:
         return "Compliance"
 
-    def predicate_column(self, df):
+    def predicate_sql(self, df):
         field = find_field(df.schema, self.column)
-        col = column_ref(self.column)
+        col = quoted(self.column)
         if field is not None and isinstance(field.dataType, T.StringType):
-            return col.isNull() | (col.try_cast("double") >= 0)
-        return F.coalesce(col.cast("double"), F.lit(0.0)) >= 0
+            return f"({col} IS NULL OR try_cast({col} AS DOUBLE) >= 0)"
+        return f"coalesce(CAST({col} AS DOUBLE), 0.0) >= 0"
 
     def precondition(self, df):
         field = find_field(df.schema, self.column)
@@ -298,11 +299,11 @@ class Mean(Analyzer):
         return _numeric_precondition(df.schema, self.column)
 
     def states(self, df):
-        col = column_ref(self.column).cast("double")
-        return {"s": (F.sum(col), SUM), "k": (F.count(col), COUNT)}
+        col = f"CAST({quoted(self.column)} AS DOUBLE)"
+        return {"s": (f"sum({col})", SUM), "k": (f"count({col})", COUNT)}
 
     def value(self, s):
-        return F.try_divide(s["s"], s["k"]).cast("double")
+        return f"CAST(try_divide({s['s']}, {s['k']}) AS DOUBLE)"
 
 
 @dataclass(frozen=True)
@@ -330,12 +331,12 @@ class ApproxCountDistinct(Analyzer):
     def states(self, df):
         # The sketch is fed a 64-bit hash of each non-NULL value: every type
         # is accepted and empty text counts as a value like any other.
-        col = column_ref(self.column)
-        hashed = F.when(col.isNotNull(), F.xxhash64(col))
-        return {"h": (F.hll_sketch_agg(hashed, self.lg_config_k), SKETCH)}
+        col = quoted(self.column)
+        hashed = f"CASE WHEN {col} IS NOT NULL THEN xxhash64({col}) END"
+        return {"h": (f"hll_sketch_agg({hashed}, {int(self.lg_config_k)})", SKETCH)}
 
     def value(self, s):
-        return F.hll_sketch_estimate(s["h"]).cast("double")
+        return f"CAST(hll_sketch_estimate({s['h']}) AS DOUBLE)"
 
 
 @dataclass(frozen=True)
@@ -362,19 +363,19 @@ class Correlation(Analyzer):
         )
 
     def states(self, df):
-        a = column_ref(self.first).cast("double")
-        b = column_ref(self.second).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        x = F.when(both, a)
-        y = F.when(both, b)
+        a = f"CAST({quoted(self.first)} AS DOUBLE)"
+        b = f"CAST({quoted(self.second)} AS DOUBLE)"
+        both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+        x = f"CASE WHEN {both} THEN {a} END"
+        y = f"CASE WHEN {both} THEN {b} END"
         return {
-            "c": (F.covar_pop(x, y), ""),
-            "sx": (F.stddev_pop(x), ""),
-            "sy": (F.stddev_pop(y), ""),
+            "c": (f"covar_pop({x}, {y})", ""),
+            "sx": (f"stddev_pop({x})", ""),
+            "sy": (f"stddev_pop({y})", ""),
         }
 
     def value(self, s):
-        return F.try_divide(s["c"], s["sx"] * s["sy"]).cast("double")
+        return f"CAST(try_divide({s['c']}, {s['sx']} * {s['sy']}) AS DOUBLE)"
 
     def undefined_reason(self) -> str:
         return (

@@ -1,9 +1,10 @@
 """Declarative checks and their verification.
 
 A ``Check`` is an immutable, named list of constraints with a level
-(``Error`` or ``Warning``).  A constraint pairs an analyzer with an assertion,
-a function from the metric's value Column to a boolean Column, for example
-``lambda v: v > 0``.
+(``Error`` or ``Warning``).  A constraint pairs an analyzer with an assertion
+on the metric value: either SQL text with ``{v}`` for the value, such as
+``"{v} > 0"``, or a function from the value Column to a boolean Column, such
+as ``lambda v: v > 0``.
 
 ``verify`` gathers the distinct analyzers of all checks, computes them in one
 shared aggregation (see ``metrics.run_analysis``) and evaluates every
@@ -49,7 +50,9 @@ from tableaudit.operators.metrics import (
     unique,
 )
 
-Assertion = Callable[[Column], Column]
+# An assertion maps the metric value to a boolean: either a function of the
+# value Column, or SQL text in which ``{v}`` stands for the value.
+Assertion = Callable[[Column], Column] | str
 
 ERROR = "Error"
 WARNING = "Warning"
@@ -68,9 +71,8 @@ VALIDATION_TYPE = T.StructType(
 )
 
 
-def is_one(value: Column) -> Column:
-    """The assertion of ``is_complete``, ``is_unique`` and friends."""
-    return value == 1.0
+# The assertion of ``is_complete``, ``is_unique`` and friends.
+is_one = "{v} = 1.0"
 
 
 @dataclass(frozen=True)
@@ -167,16 +169,27 @@ class Verification:
             for j, c in enumerate(check.constraints):
                 n = len(ok_cols)
                 self._constraint_ids[(k, j)] = n
-                v = result.value(c.analyzer)
-                ok = v.isNotNull() & F.coalesce(c.assertion(v), F.lit(False))
-                ok_cols.append(ok.alias(f"_ok{n}"))
+                v_name = result.value_name(c.analyzer)
+                if isinstance(c.assertion, str):
+                    holds = c.assertion.format(v=v_name)
+                    ok_cols.append(
+                        F.expr(f"({v_name} IS NOT NULL AND coalesce({holds}, false)) AS `_ok{n}`")
+                    )
+                else:
+                    v = result.value(c.analyzer)
+                    ok = v.isNotNull() & F.coalesce(c.assertion(v), F.lit(False))
+                    ok_cols.append(ok.alias(f"_ok{n}"))
         with_ok = result.frame.select("*", *ok_cols)
-        check_cols = []
-        for k, check in enumerate(self.checks):
-            ok = F.lit(True)
-            for j in range(len(check.constraints)):
-                ok = ok & F.col(f"_ok{self._constraint_ids[(k, j)]}")
-            check_cols.append(ok.alias(f"_check{k}"))
+        check_cols = [
+            F.expr(
+                " AND ".join(
+                    ["true"]
+                    + [f"`_ok{self._constraint_ids[(k, j)]}`" for j in range(len(check.constraints))]
+                )
+                + f" AS `_check{k}`"
+            )
+            for k, check in enumerate(self.checks)
+        ]
         self.frame = with_ok.select("*", *check_cols)
 
     def _key_cols(self) -> list[Column]:
@@ -330,7 +343,7 @@ def default_checks(
     * ``Fields complete``: every column is free of NULL.
     """
     return (
-        Check(ERROR, "Size nonzero").has_size(lambda v: v > 0),
+        Check(ERROR, "Size nonzero").has_size("{v} > 0"),
         Check(ERROR, "Salary positive").is_non_negative(amount_column),
         Check(ERROR, "Fields complete").are_complete(columns),
     )

@@ -114,16 +114,16 @@ class AnalysisResult:
 
 
 def _prepare(df: DataFrame, analyzers: Sequence[Analyzer]):
-    """Preconditions, state aggregates and value expressions."""
+    """Preconditions, state aggregates and value expressions (SQL text)."""
     reasons: list[str] = []
-    values: dict[int, Column] = {}
-    states: list[tuple[str, Column, str]] = []
+    values: dict[int, str | Column] = {}
+    states: list[tuple[str, str, str]] = []
     grouped: list[int] = []
     for i, a in enumerate(analyzers):
         reason = a.precondition(df)
         if reason is not None:
             reasons.append(reason)
-            values[i] = F.lit(None).cast("double")
+            values[i] = "CAST(NULL AS DOUBLE)"
             continue
         reasons.append(a.undefined_reason())
         if a.groups_rows:
@@ -131,11 +131,15 @@ def _prepare(df: DataFrame, analyzers: Sequence[Analyzer]):
             continue
         local = a.states(df)
         names = {k: f"_s{i}_{k}" for k in local}
-        states.extend((names[k], col, kind) for k, (col, kind) in local.items())
-        values[i] = a.value({k: F.col(n) for k, n in names.items()})
+        states.extend((names[k], sql, kind) for k, (sql, kind) in local.items())
+        values[i] = a.value({k: f"`{n}`" for k, n in names.items()})
     return reasons, values, states, grouped
 
 
+def _as_column(value: str | Column, name: str) -> Column:
+    return (F.expr(value) if isinstance(value, str) else value).alias(name)
+
+
 def run_analysis(
     df: DataFrame,
     analyzers: Iterable[Analyzer],
@@ -148,7 +152,7 @@ def run_analysis(
     """
     chosen = unique(analyzers)
     reasons, values, states, grouped = _prepare(df, chosen)
-    aggs = [col.alias(name) for name, col, _ in states]
+    aggs = [F.expr(f"{sql} AS `{name}`") for name, sql, _ in states]
     key_cols = [column_ref(k) for k in keys]
     if keys:
         frame = df.groupBy(*key_cols).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
@@ -179,19 +183,19 @@ def run_analysis(
         values[i] = F.col(f"_u{i}")
 
     out = frame.select(
-        *key_cols, *[values[i].alias(f"_v{i}") for i in range(len(chosen))]
+        *key_cols, *[_as_column(values[i], f"_v{i}") for i in range(len(chosen))]
     )
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 
 
 def _rollup(name: str, kind: str) -> Column:
-    col = F.col(name)
+    col = f"`{name}`"
     if kind == COUNT:
-        return F.coalesce(F.sum(col), F.lit(0)).alias(name)
+        return F.expr(f"coalesce(sum({col}), 0) AS {col}")
     if kind == SUM:
-        return F.sum(col).alias(name)
+        return F.expr(f"sum({col}) AS {col}")
     if kind == SKETCH:
-        return F.hll_union_agg(col, True).alias(name)
+        return F.expr(f"hll_union_agg({col}, true) AS {col}")
     raise ValueError(f"state {name} cannot be rolled up")
 
 
@@ -216,7 +220,7 @@ def run_rollup(
     if grouped:
         raise ValueError("frequency analyzers cannot be rolled up from partial states")
     per_inner = df.groupBy(*[column_ref(k) for k in inner_keys]).agg(
-        *[col.alias(name) for name, col, _ in states],
+        *[F.expr(f"{sql} AS `{name}`") for name, sql, _ in states],
     )
     attached = attach(per_inner)
     key_cols = [column_ref(k) for k in keys]
@@ -229,7 +233,7 @@ def run_rollup(
     out = frame.select(
         *key_cols,
         *[F.col(name) for name in extra],
-        *[values[i].alias(f"_v{i}") for i in range(len(chosen))],
+        *[_as_column(values[i], f"_v{i}") for i in range(len(chosen))],
     )
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 

@@ -32,7 +32,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,6 +186,51 @@ def discover_batches(plan: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def discover_backlog(plan: DataFrame, listing: DataFrame, max_runs: int) -> DataFrame:
+    """Each planned location's consecutive pending batches, numbered by run.
+
+    Batch ``new_checkpoint + k`` is audited in run ``k`` if every batch
+    before it (from ``new_checkpoint`` on) has a non-empty file; the first
+    missing number stops the location.  At most ``max_runs`` runs ahead.
+    Columns as ``discover_batches``, plus ``run_index``.
+    """
+    files = listing.where(F.col("size_bytes") > 0).select(
+        F.col("location").alias("_location"),
+        F.col("seq").alias("_seq"),
+        "path",
+        (F.col("header") if "header" in listing.columns else F.lit(None).cast("string")).alias("header"),
+        "size_bytes",
+    )
+    pending = plan.join(
+        files,
+        on=(F.col("location") == F.col("_location"))
+        & (F.col("_seq") >= F.col("new_checkpoint"))
+        & (F.col("_seq") < F.col("new_checkpoint") + max_runs),
+        how="inner",
+    )
+    batches = pending.groupBy(*plan.columns, "_seq").agg(
+        F.sort_array(F.collect_list("path")).alias("input_files"),
+        F.count(F.lit(1)).cast("int").alias("input_num"),
+        F.sort_array(F.collect_list(F.struct("path", "header", "size_bytes"))).alias("files"),
+    )
+    order = Window.partitionBy("location").orderBy("_seq")
+    numbered = batches.withColumn("run_index", F.row_number().over(order) - 1)
+    return numbered.where(
+        F.col("_seq") == F.col("new_checkpoint") + F.col("run_index")
+    ).select(
+        "location",
+        "datatype",
+        "validation_type",
+        (F.col("_seq") - 1).cast("int").alias("checkpoint"),
+        F.col("_seq").cast("int").alias("new_checkpoint"),
+        "run_timestamp",
+        "input_files",
+        "input_num",
+        "files",
+        "run_index",
+    )
+
+
 def _common_type(types: list[T.DataType]) -> T.DataType:
     first = types[0]
     if all(t == first for t in types):
@@ -285,10 +330,12 @@ def audit_batch(
     columns: Sequence[str] | None = None,
     amount_column: str = "salary",
     schema: T.StructType | None = None,
+    run_timestamp: dt.datetime | None = None,
 ) -> DataFrame:
     """One ledger row for one planned batch (lazy, one aggregate scan).
 
     The profile and the suite share one aggregation over the batch.
+    ``run_timestamp`` replaces the planned run time when given.
     """
     files = [(_join_path(root, f["path"]), f["header"], f["size_bytes"]) for f in work["files"]]
     batch = read_batch(spark, work["datatype"], files, columns, schema)
@@ -299,7 +346,7 @@ def audit_batch(
         F.lit(work["location"]).alias("location"),
         F.lit(work["checkpoint"]).cast("int").alias("checkpoint"),
         F.lit(work["datatype"]).alias("datatype"),
-        F.lit(work["run_timestamp"]).cast("timestamp").alias("run_timestamp"),
+        F.lit(run_timestamp or work["run_timestamp"]).cast("timestamp").alias("run_timestamp"),
         F.lit(work["validation_type"]).alias("validation_type"),
         F.lit(work["new_checkpoint"]).cast("int").alias("new_checkpoint"),
         F.array(*[F.lit(p) for p in work["input_files"]])
@@ -332,6 +379,32 @@ def _next_run_time(
     return ts
 
 
+def _append_run(
+    spark: SparkSession,
+    ledger_path: str,
+    work: Sequence[Row],
+    root: str | None,
+    columns: Sequence[str] | None,
+    amount_column: str,
+    max_parallel: int,
+    schema: T.StructType | None,
+    run_timestamp: dt.datetime | None = None,
+) -> None:
+    """Audit the planned batches of one run and append their rows at once."""
+    # Building a batch's plan runs its schema inference; batches are
+    # independent, so their plans are built concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(work)))) as pool:
+        batches = list(
+            pool.map(
+                lambda w: audit_batch(
+                    spark, w, root, columns, amount_column, schema, run_timestamp
+                ),
+                work,
+            )
+        )
+    union_all(batches).coalesce(1).write.mode("append").parquet(ledger_path)
+
+
 def _audit_once(
     spark: SparkSession,
     ledger_path: str,
@@ -356,15 +429,9 @@ def _audit_once(
     work = discover_batches(plan, listing).orderBy("location").collect()
     if not work:
         return ts, 0
-    # Building a batch's plan runs its schema inference; batches are
-    # independent, so their plans are built concurrently.
-    with ThreadPoolExecutor(max_workers=min(max_parallel, len(work))) as pool:
-        batches = list(
-            pool.map(
-                lambda w: audit_batch(spark, w, root, columns, amount_column, schema), work
-            )
-        )
-    union_all(batches).coalesce(1).write.mode("append").parquet(ledger_path)
+    _append_run(
+        spark, ledger_path, work, root, columns, amount_column, max_parallel, schema
+    )
     return ts, len(work)
 
 
@@ -411,25 +478,44 @@ def catch_up(
     max_parallel: int = 8,
     max_runs: int | None = None,
     schema: T.StructType | None = None,
+    runs_per_plan: int = 64,
 ) -> DataFrame:
     """Repeat audit runs until a run appends nothing; returns all new rows.
 
     Each run advances every location by at most one batch and is appended
-    before the next run plans, so a stop at any point resumes cleanly.
+    before the next run starts, so a stop at any point resumes cleanly.  The
+    ledger has one writer, so the consecutive pending batches of every
+    location are planned together (up to ``runs_per_plan`` runs ahead) and
+    the runs are then executed in order; planning repeats until it finds
+    nothing, which also picks up files that arrived during the catch-up.
     """
-    first = load_ledger(spark, ledger_path).agg(F.max("run_timestamp")).first()[0]
+    ledger = load_ledger(spark, ledger_path)
+    first = ledger.agg(F.max("run_timestamp")).first()[0]
     if first is not None and first.tzinfo is None:
         first = first.astimezone().astimezone(dt.timezone.utc)
     last, runs = first, 0
     while max_runs is None or runs < max_runs:
-        ts, appended = _audit_once(
-            spark, ledger_path, listing, root, datatypes, None,
-            columns, amount_column, max_parallel, after=last, schema=schema,
+        ahead = runs_per_plan if max_runs is None else min(runs_per_plan, max_runs - runs)
+        plan = plan_next(
+            bootstrap_ledger(load_ledger(spark, ledger_path), listing),
+            now_utc(),
+            order=("new_checkpoint", "run_timestamp"),
         )
-        runs += 1
-        if not appended:
+        if datatypes is not None:
+            plan = plan.where(F.col("datatype").isin(list(datatypes)))
+        backlog = discover_backlog(plan, listing, ahead).orderBy("run_index", "location").collect()
+        if not backlog:
             break
-        last = ts
+        by_run: dict[int, list[Row]] = {}
+        for w in backlog:
+            by_run.setdefault(w["run_index"], []).append(w)
+        for index in sorted(by_run):
+            ts = _next_run_time(ledger, None, after=last)
+            _append_run(
+                spark, ledger_path, by_run[index], root, columns, amount_column,
+                max_parallel, schema, run_timestamp=ts,
+            )
+            last, runs = ts, runs + 1
     after = load_ledger(spark, ledger_path)
     if first is None:
         return after

@@ -73,7 +73,7 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_has_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registration table is not empty."""
-    check = Check(ERROR, "Size nonzero").has_size(lambda v: v > 0)
+    check = Check(ERROR, "Size nonzero").has_size("{v} > 0")
     return verify(_registrations(spark, data_dir), [check]).report()
 
 
@@ -118,7 +118,7 @@ def movie_checks(with_ratings: bool = False) -> list[Check]:
     """Sanity and Uniqueness checks of the movie table, Ratings optionally."""
     checks = [
         Check(ERROR, "Sanity")
-        .has_size(lambda v: v > 0)
+        .has_size("{v} > 0")
         .is_non_negative("US_DVD_Sales"),
         Check(ERROR, "Uniqueness").is_unique("Title").is_unique("US_DVD_Sales"),
     ]
@@ -151,7 +151,7 @@ def review_checks() -> list[Check]:
     """Sanity (Error) and key (Warning) checks of the review table."""
     return [
         Check(ERROR, "Reviews sane")
-        .has_size(lambda v: v > 0)
+        .has_size("{v} > 0")
         .is_complete("review_id")
         .is_non_negative("star_rating"),
         Check(WARNING, "Reviews keys").is_unique("review_id"),
