@@ -192,3 +192,16 @@ def test_declared_schema_reads_by_header_names(spark, tmp_path, landing):
     assert m[("Completeness", "name")] == (True, 2 / 3)
     pay = [v for v in row.validation if v.check_name == "Salary positive"][0]
     assert pay.constraint_metric.value == 2 / 3
+
+
+def test_audit_from_a_storage_listing(spark, tmp_path, landing):
+    # Headers are unknown in a storage listing, so each file is read alone.
+    loc = "in/listed/csv"
+    landing.csv(loc, "s1", 1, HEADER, ["1,Ann,10"])
+    landing.csv(loc, "s2", 1, "name,id,salary", ["Bo,2,-1"])
+    ledger = str(tmp_path / "ledger")
+    listing = list_landing_files(spark, landing.root)
+    row = run_audit(spark, ledger, listing, root=landing.root).collect()[0]
+    assert (row.location, row.new_checkpoint, row.input_num) == (loc, 1, 2)
+    pay = [v for v in row.validation if v.check_name == "Salary positive"][0]
+    assert pay.constraint_metric.value == 0.5
