@@ -152,3 +152,33 @@ def test_enrichment_appends_again_on_rerun(spark, tmp_path):
     names = {r.id: r.name for r in second.collect()}
     assert names[2].full == "" and names[2].last_letters == {}
     assert names[1].components == ["Ann Li", "Ann", "Li"]
+
+
+def test_nest_write_flatten_expand_round_trip(spark, tmp_path):
+    from tableaudit.operators.nested import flatten_and_expand
+    from tableaudit.sources.formats import read_avro, write
+
+    # Made-up people; the 12-letter last name yields keys 0 to 11.
+    people = spark.createDataFrame(
+        [(1, "Ann", "Li"), (3, None, ""), (4, "Cy", None), (5, "Di", "Featherstone")],
+        "id int, first_name string, last_name string",
+    )
+    nested = people.withColumn("name", names.name_struct("first_name", "last_name"))
+    target = str(tmp_path / "nested")
+    write(nested, "avro", target, mode="append")
+    wide = flatten_and_expand(read_avro(spark, target), "name__last_letters")
+    keys = [c for c in wide.columns if c.startswith("name__last_letters__")]
+    assert keys == [f"name__last_letters__{k}" for k in sorted(str(i) for i in range(12))]
+    assert keys[:5] == [
+        "name__last_letters__0", "name__last_letters__1", "name__last_letters__10",
+        "name__last_letters__11", "name__last_letters__2",
+    ]
+    assert wide.columns[:12] == [
+        "id", "first_name", "last_name", "name__full", "name__first", "name__last",
+        "name__last_letters", "name__components", "name__name__full",
+        "name__name__first", "name__name__last", "name__last_letters__0",
+    ]
+    rows = {r.id: r for r in wide.collect()}
+    assert rows[5]["name__last_letters__11"] == "e"
+    assert rows[3]["name__last_letters"] == {} and rows[4]["name__last_letters"] is None
+    assert rows[1]["name__last_letters__1"] == "i" and rows[1]["name__last_letters__2"] is None
