@@ -223,6 +223,33 @@ def uniqueness_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_rows_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing location: rows, distinct rows and the share of exact repeats.
+
+    Rows shrink to (file, row fingerprint) counts before any shuffle, the
+    counts meet the listing per file, and distinct rows are counted per
+    (location, fingerprint), so long text never crosses the network and a
+    row repeated a million times is one record per partition.
+    """
+    reg = _registrations(spark, data_dir)
+    user = list(USER_COLUMNS)
+    per_file = reg.groupBy("file_id", row_fingerprint(user).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    located = per_file.join(
+        _landing(spark, data_dir).select("file_id", "location"), "file_id"
+    )
+    per_row = located.groupBy("location", "_row").agg(F.sum("_n").alias("_n"))
+    return per_row.groupBy("location").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        F.try_divide(F.sum("_n") - F.count(F.lit(1)), F.sum("_n"))
+        .cast("double")
+        .alias("repeated_share"),
+    )
+
+
 def header_drift(
     landing: DataFrame,
     registrations: DataFrame,
@@ -516,3 +543,16 @@ SELECT t.location, t.new_checkpoint, t.name, t.instance, t.value, e.earlier_mean
 FROM tagged t LEFT JOIN earlier e USING (location, name, instance)
 WHERE t.newest
 """
+
+DUPLICATE_ROWS_SQL = f"""
+WITH located AS (
+  SELECT f.location, r.* FROM registrations r JOIN landing_files f ON r.file_id = f.file_id
+), per_row AS (
+  SELECT location, COUNT(*) AS n FROM located
+  GROUP BY location, {", ".join(USER_COLUMNS)}
+)
+SELECT location, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS distinct_rows,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS repeated_rows,
+       (SUM(n) - COUNT(*)) / SUM(n) AS repeated_share
+FROM per_row GROUP BY location
+"""

@@ -53,6 +53,7 @@ ADDED = [
     (L.ledger_metric_drift, L.METRIC_DRIFT_SQL),
     (L.late_registrations, L.LATE_REGISTRATIONS_SQL),
     (L.batch_profile_comparison, L.BATCH_COMPARISON_SQL),
+    (L.duplicate_rows_by_location, L.DUPLICATE_ROWS_SQL),
 ]
 
 
