@@ -1,0 +1,14 @@
+"""Jobs over named tables in a data folder.
+
+Each job is a function ``(spark, data_dir) -> DataFrame`` reading
+``<data_dir>/<table>.parquet``:
+
+* ``quality``  -- profiles and verifications of registrations, movies, reviews;
+* ``profiles`` -- flattening and expanding nested profiles, person names;
+* ``basics``   -- projections, filters, sorts, SQL views, key-value records;
+* ``storage``  -- Parquet, Avro and JSON round trips;
+* ``ledger``   -- the incremental file audit and its Parquet ledger;
+* ``landing``  -- reports over the file listing, landed rows and the ledger.
+
+Reference SQL stating what a job returns sits beside it as a constant.
+"""
