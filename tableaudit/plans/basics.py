@@ -124,27 +124,27 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations of CSV landing files, concatenated per location.
 
     The rows of each CSV location form one table and the tables are
-    concatenated by position, duplicates kept.  Splitting per location (not
-    per file) keeps the plan at one branch per location however many files
-    arrive.
+    concatenated by position, duplicates kept.  The CSV rows are written
+    once to shared scratch storage, partitioned by location, so each
+    location's table reads only its own partition and the concatenation
+    reads every row once, however many locations there are.
     """
     landing = _landing(spark, data_dir).where(F.col("format") == "csv")
     reg = _registrations(spark, data_dir)
+    located = reg.join(landing.select("file_id", "location"), on="file_id", how="inner")
+    staged = scratch_path(spark, "csv-registrations")
+    located.select(*reg.columns, "location").write.partitionBy("location").parquet(staged)
     locations = [
         r["location"]
         for r in landing.select("location").distinct().orderBy("location").collect()
     ]
     if not locations:
         return reg.where(F.lit(False))
-    parts = [
-        reg.join(
-            landing.where(F.col("location") == loc).select("file_id"),
-            on="file_id",
-            how="left_semi",
-        ).select(*reg.columns)
+    by_location = spark.read.parquet(staged)
+    return concat_tables(
+        by_location.where(F.col("location") == loc).select(*reg.columns)
         for loc in locations
-    ]
-    return concat_tables(parts)
+    )
 
 
 def sql_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
