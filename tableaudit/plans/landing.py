@@ -347,40 +347,35 @@ def batch_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _utc_day(column: str) -> F.Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
+
+
 def late_registrations(
     spark: SparkSession, data_dir: str, days: int = 30
 ) -> DataFrame:
     """Per location: rows registered more than ``days`` before their file arrived.
 
-    Each row meets its file's arrival time through a join with the file
-    listing (one row per file, which Spark broadcasts when it is small);
-    counts are then taken per file and summed per location.
+    One pass: each row meets its file's arrival time through a join with the
+    file listing (one row per file, which Spark broadcasts when it is
+    small), then rows are counted per location with partial aggregation.
+    ``max_delay_days`` is the longest gap in UTC calendar days between a
+    registration and its file's arrival.
     """
-    reg = _registrations(spark, data_dir)
-    landing = _landing(spark, data_dir).select("file_id", "location", "arrived_at")
-    per_file = reg.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("registration_dttm").alias("earliest"),
+    rows = _registrations(spark, data_dir).select("file_id", "registration_dttm").join(
+        _landing(spark, data_dir).select("file_id", "location", "arrived_at"), "file_id"
     )
-    late_per_file = (
-        reg.join(landing.select("file_id", "arrived_at"), "file_id")
-        .where(
-            F.col("registration_dttm")
-            < F.col("arrived_at") - F.make_interval(days=F.lit(days))
-        )
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("late"))
+    late = F.col("registration_dttm") < F.col("arrived_at") - F.expr(
+        f"INTERVAL {int(days) * 24} HOURS"
     )
-    files = landing.join(per_file, "file_id").join(late_per_file, "file_id", "left")
-    return files.groupBy("location").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("late_rows"),
-        F.try_divide(F.coalesce(F.sum("late"), F.lit(0)), F.sum("rows"))
-        .cast("double")
-        .alias("late_share"),
-        F.max(
-            F.datediff(F.to_date("arrived_at"), F.to_date("earliest"))
-        ).alias("max_delay_days"),
+    return rows.groupBy("location").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+        F.try_divide(F.count_if(late), F.count(F.lit(1))).cast("double").alias("late_share"),
+        F.max(F.datediff(_utc_day("arrived_at"), _utc_day("registration_dttm"))).alias(
+            "max_delay_days"
+        ),
     )
 
 
@@ -489,18 +484,17 @@ FROM ok
 
 LATE_REGISTRATIONS_SQL = """
 WITH j AS (
-  SELECT f.location, f.file_id, f.arrived_at, r.registration_dttm
+  SELECT f.location, f.arrived_at, r.registration_dttm
   FROM registrations r JOIN landing_files f ON r.file_id = f.file_id
-), per_file AS (
-  SELECT location, file_id, COUNT(*) AS rows,
-         COUNT(*) FILTER (WHERE registration_dttm < arrived_at - INTERVAL 30 DAY) AS late,
-         date_diff('day', CAST(MIN(registration_dttm) AS DATE), CAST(MAX(arrived_at) AS DATE))
-           AS delay
-  FROM j GROUP BY location, file_id
 )
-SELECT location, CAST(SUM(rows) AS BIGINT) AS rows, CAST(SUM(late) AS BIGINT) AS late_rows,
-       SUM(late) / SUM(rows) AS late_share, CAST(MAX(delay) AS INTEGER) AS max_delay_days
-FROM per_file GROUP BY location
+SELECT location, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE registration_dttm < arrived_at - INTERVAL 720 HOUR) AS late_rows,
+       COUNT(*) FILTER (WHERE registration_dttm < arrived_at - INTERVAL 720 HOUR) / COUNT(*)
+         AS late_share,
+       CAST(MAX(date_diff('day', CAST(registration_dttm AT TIME ZONE 'UTC' AS DATE),
+                              CAST(arrived_at AT TIME ZONE 'UTC' AS DATE))) AS INTEGER)
+         AS max_delay_days
+FROM j GROUP BY location
 """
 
 _LEDGER_COLUMNS = """location, checkpoint, datatype, run_timestamp, validation_type, new_checkpoint,

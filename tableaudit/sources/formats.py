@@ -165,6 +165,8 @@ def write(
 
 
 def iso_timestamp(column: str | Column) -> Column:
-    """ISO-8601 text of a timestamp with microseconds and a UTC offset."""
+    """ISO-8601 text of a timestamp in UTC with microseconds, e.g.
+    ``2024-02-17T10:36:53.000000Z``, whatever the session time zone."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    utc = F.to_utc_timestamp(col, F.current_timezone())
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
