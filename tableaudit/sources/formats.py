@@ -33,11 +33,16 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Text formats keep timestamps to the microsecond (the writers' default
+# pattern stops at milliseconds).
+MICROSECOND_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
+    **MICROSECOND_TIMESTAMPS,
 }
 
 
@@ -149,7 +154,8 @@ def write(
 ) -> None:
     """Write ``df`` to ``path`` in ``fmt`` with the save ``mode``."""
     fmt = fmt.lower()
-    opts = dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
+    defaults = {"csv": CSV_WRITE_OPTIONS, "json": MICROSECOND_TIMESTAMPS}
+    opts = dict(defaults.get(fmt, {}))
     opts.update(options)
     names = (AVRO, AVRO_CLASS) if fmt == "avro" else (fmt,)
     for name in names:
