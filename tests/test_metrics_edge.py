@@ -242,3 +242,21 @@ def test_rollup_of_sketches_and_counts(spark):
     assert got["x"] == (4.0, 0.75, 2.0)
     assert got["y"][:2] == (0.0, None)
     assert got["z"] == (1.0, 1.0, 1.0)
+
+
+def test_bad_rule_and_shared_metric(people):
+    checks = [
+        Check(ERROR, "Rules").satisfies("no_such_column > 0", "ghost rule"),
+        Check(ERROR, "Names")
+        .is_complete("first_name")
+        .has_completeness("first_name", "{v} >= 0.5"),
+    ]
+    result = verify(people, checks)
+    assert result.result.analyzers.count(Completeness("first_name")) == 1
+    rows = result.report().collect()
+    ghost = [r for r in rows if r.check_name == "Rules"][0]
+    assert ghost.metric_success is False and ghost.constraint_success is False
+    assert ghost.constraint_message.startswith("Can't execute the assertion")
+    names = [r for r in rows if r.check_name == "Names"]
+    assert [r.constraint_success for r in names] == [False, True]
+    assert all(r.check_success is False for r in names)
