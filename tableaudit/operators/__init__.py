@@ -23,6 +23,7 @@ from tableaudit.operators.checks import (
 from tableaudit.operators.metrics import (
     METRIC_TYPE,
     AnalysisResult,
+    analyze,
     profile,
     profile_analyzers,
     run_analysis,
@@ -32,6 +33,7 @@ from tableaudit.operators.metrics import (
 __all__ = [
     "Analyzer",
     "AnalysisResult",
+    "analyze",
     "ApproxCountDistinct",
     "Check",
     "Completeness",

@@ -238,6 +238,13 @@ def run_rollup(
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 
 
+def analyze(
+    df: DataFrame, analyzers: Iterable[Analyzer], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Metric rows of ``analyzers`` on ``df`` (per group of ``keys``)."""
+    return run_analysis(df, analyzers, keys).metrics()
+
+
 def profile_analyzers(columns: Iterable[str]) -> list[Analyzer]:
     """Size, then the completeness of each column in the given order."""
     return [Size(), *[Completeness(c) for c in columns]]

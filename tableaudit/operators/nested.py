@@ -101,12 +101,17 @@ def flatten_columns(schema: T.StructType, sep: str = SEP) -> list[Column]:
     return [_path_column(s).alias(n) for s, n in zip(steps, names)]
 
 
-def flatten(df: DataFrame, sep: str = SEP) -> DataFrame:
+def flatten(
+    df: DataFrame, sep: str = SEP, paths: Iterable[str] | None = None
+) -> DataFrame:
     """Flatten all structs of ``df`` into top-level columns (one projection).
 
-    A NULL struct gives NULL in all its leaves.  Raises if two flattened
-    names coincide.
+    A NULL struct gives NULL in all its leaves.  With ``paths`` only those
+    dotted leaf paths are projected.  Raises if two flattened names
+    coincide.
     """
+    if paths is not None:
+        return select_paths(df, paths, sep)
     return df.select(*flatten_columns(df.schema, sep))
 
 

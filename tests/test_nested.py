@@ -182,3 +182,12 @@ def test_nest_write_flatten_expand_round_trip(spark, tmp_path):
     assert rows[5]["name__last_letters__11"] == "e"
     assert rows[3]["name__last_letters"] == {} and rows[4]["name__last_letters"] is None
     assert rows[1]["name__last_letters__1"] == "i" and rows[1]["name__last_letters__2"] is None
+
+
+def test_flatten_with_paths_and_analyze(spark, nested):
+    from tableaudit.operators import Completeness, analyze
+
+    picked = flatten(nested, paths=["a.b", "a.c.`d.e`"])
+    assert picked.columns == ["a__b", "a__c__d_e"]
+    rows = analyze(picked, [Completeness("a__b")]).collect()
+    assert [(r.instance, r.value) for r in rows] == [("a__b", 0.5)]
