@@ -260,3 +260,15 @@ def test_bad_rule_and_shared_metric(people):
     names = [r for r in rows if r.check_name == "Names"]
     assert [r.constraint_success for r in names] == [False, True]
     assert all(r.check_success is False for r in names)
+
+
+def test_awkward_names(spark):
+    # Made-up column and check names holding quotes, dots, spaces, backticks.
+    df = spark.createDataFrame([(1, "x"), (2, None)], "`a b.c``d` int, `o'k` string")
+    checks = [Check(ERROR, "Bob's \\ check").is_complete("a b.c`d").is_complete("o'k")]
+    rows = verify(df, checks).report().collect()
+    assert [(r.check_name, r.metric_instance, r.metric_value) for r in rows] == [
+        ("Bob's \\ check", "a b.c`d", 1.0),
+        ("Bob's \\ check", "o'k", 0.5),
+    ]
+    assert run_analysis(df, [Uniqueness(("a b.c`d", "o'k"))]).metrics().first().value == 1.0
