@@ -557,17 +557,17 @@ FROM per_category p LEFT JOIN uniq u ON p.category IS NOT DISTINCT FROM u.catego
 """
 
 
-def _reg(check, level, entity, name, instance, value, assertion=IS_ONE):
+def _constraint(check, level, entity, name, instance, value, assertion=IS_ONE):
     return (check, level, entity, name, instance, value, assertion)
 
 
 SIZE_NONZERO_SQL = report_sql(
-    [_reg("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE)]
+    [_constraint("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE)]
 )
 
 SALARY_NON_NEGATIVE_SQL = report_sql(
     [
-        _reg(
+        _constraint(
             "Salary positive", "Error", "Column", "Compliance", "salary is non-negative",
             compliance_sql("registrations", _SALARY_OK),
         )
@@ -575,15 +575,15 @@ SALARY_NON_NEGATIVE_SQL = report_sql(
 )
 
 REVIEW_ID_UNIQUE_SQL = report_sql(
-    [_reg("Keys", "Error", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"]))]
+    [_constraint("Keys", "Error", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"]))]
 )
 
 EMAIL_COMPLETE_SQL = report_sql(
-    [_reg("Email complete", "Error", "Column", "Completeness", "email", completeness_sql("registrations", "email"))]
+    [_constraint("Email complete", "Error", "Column", "Completeness", "email", completeness_sql("registrations", "email"))]
 )
 
 _FIELDS_COMPLETE = [
-    _reg("Fields complete", "Error", "Column", "Completeness", c, completeness_sql("registrations", c))
+    _constraint("Fields complete", "Error", "Column", "Completeness", c, completeness_sql("registrations", c))
     for c in REGISTRATION_COLUMNS
 ]
 
@@ -591,8 +591,8 @@ ALL_FIELDS_COMPLETE_SQL = report_sql(_FIELDS_COMPLETE)
 
 STOCK_SUITE_SQL = report_sql(
     [
-        _reg("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE),
-        _reg(
+        _constraint("Size nonzero", "Error", "Dataset", "Size", "*", size_sql("registrations"), POSITIVE),
+        _constraint(
             "Salary positive", "Error", "Column", "Compliance", "salary is non-negative",
             compliance_sql("registrations", _SALARY_OK),
         ),
@@ -602,24 +602,24 @@ STOCK_SUITE_SQL = report_sql(
 
 REVIEW_SUITE_SQL = report_sql(
     [
-        _reg("Reviews sane", "Error", "Dataset", "Size", "*", size_sql("reviews"), POSITIVE),
-        _reg("Reviews sane", "Error", "Column", "Completeness", "review_id", completeness_sql("reviews", "review_id")),
-        _reg(
+        _constraint("Reviews sane", "Error", "Dataset", "Size", "*", size_sql("reviews"), POSITIVE),
+        _constraint("Reviews sane", "Error", "Column", "Completeness", "review_id", completeness_sql("reviews", "review_id")),
+        _constraint(
             "Reviews sane", "Error", "Column", "Compliance", "star_rating is non-negative",
             compliance_sql("reviews", "COALESCE(star_rating, 0.0) >= 0"),
         ),
-        _reg("Reviews keys", "Warning", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"])),
+        _constraint("Reviews keys", "Warning", "Column", "Uniqueness", "review_id", uniqueness_sql("reviews", ["review_id"])),
     ]
 )
 
 _MOVIE_CONSTRAINTS = [
-    _reg("Sanity", "Error", "Dataset", "Size", "*", size_sql("movies"), POSITIVE),
-    _reg(
+    _constraint("Sanity", "Error", "Dataset", "Size", "*", size_sql("movies"), POSITIVE),
+    _constraint(
         "Sanity", "Error", "Column", "Compliance", "US_DVD_Sales is non-negative",
         compliance_sql("movies", _DVD_OK),
     ),
-    _reg("Uniqueness", "Error", "Column", "Uniqueness", "Title", uniqueness_sql("movies", ["Title"])),
-    _reg("Uniqueness", "Error", "Column", "Uniqueness", "US_DVD_Sales", uniqueness_sql("movies", ["US_DVD_Sales"])),
+    _constraint("Uniqueness", "Error", "Column", "Uniqueness", "Title", uniqueness_sql("movies", ["Title"])),
+    _constraint("Uniqueness", "Error", "Column", "Uniqueness", "US_DVD_Sales", uniqueness_sql("movies", ["US_DVD_Sales"])),
 ]
 
 MOVIE_CHECKS_SQL = report_sql(_MOVIE_CONSTRAINTS)
@@ -627,7 +627,7 @@ MOVIE_CHECKS_SQL = report_sql(_MOVIE_CONSTRAINTS)
 _MOVIE_WITH_RATINGS_SQL = report_sql(
     [
         *_MOVIE_CONSTRAINTS,
-        _reg("Ratings", "Warning", "Column", "Completeness", "IMDB_Rating", completeness_sql("movies", "IMDB_Rating")),
+        _constraint("Ratings", "Warning", "Column", "Completeness", "IMDB_Rating", completeness_sql("movies", "IMDB_Rating")),
     ]
 )
 
