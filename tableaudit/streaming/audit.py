@@ -50,7 +50,11 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
     """
     names = [f.name for f in schema.fields]
     values = F.array(*[F.col(f"`{n}`") for n in names])
-    is_header = F.array_sort(values) == F.array_sort(F.array(*[F.lit(n) for n in names]))
+    declared = F.array(*[F.lit(n) for n in names])
+    # A header line names columns only (a file may carry fewer of them).
+    is_header = F.forall(
+        values, lambda v: v.isNull() | F.array_contains(declared, v)
+    ) & F.exists(values, lambda v: v.isNotNull())
     tagged = raw.select(
         "_file",
         values.alias("_values"),
@@ -67,7 +71,9 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
         *[
             F.try_element_at(
                 F.col("_values"),
-                F.array_position(F.col("_header"), F.lit(f.name)).cast("int"),
+                F.nullif(
+                    F.array_position(F.col("_header"), F.lit(f.name)).cast("int"), F.lit(0)
+                ),
             )
             .try_cast(f.dataType)
             .alias(f.name)

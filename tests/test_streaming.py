@@ -80,3 +80,16 @@ def test_stream_audits_each_file_once(spark, tmp_path):
     before = load_ledger(spark, ledger).count()
     run(spark, root, ledger, checkpoint)
     assert load_ledger(spark, ledger).count() == before
+
+
+def test_header_with_fewer_columns(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    ledger = str(tmp_path / "ledger")
+    put(root, "c/csv/userdata1.csv", "id,name\n7,Gil\n8,\n")
+    run(spark, root, ledger, str(tmp_path / "checkpoint"))
+    row = load_ledger(spark, ledger).first()
+    metrics = {(m.name, m.instance): (m.success, m.value) for m in row.metrics}
+    assert metrics[("Size", "*")] == (True, 2.0)
+    assert metrics[("Completeness", "id")] == (True, 1.0)
+    assert metrics[("Completeness", "name")] == (True, 0.5)
+    assert metrics[("Completeness", "salary")] == (True, 0.0)
