@@ -315,7 +315,14 @@ def read_batch(
         return read_csv_batch(spark, files, columns, schema)
     if datatype == "avro":
         df = read_avro(spark, [p for p, _, _ in files])
-        return df.select(*columns) if columns is not None else df
+        if columns is None:
+            return df
+        return df.select(
+            *[
+                F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
+                for c in columns
+            ]
+        )
     raise ValueError(f"unknown data type {datatype!r}")
 
 

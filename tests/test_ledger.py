@@ -205,3 +205,15 @@ def test_audit_from_a_storage_listing(spark, tmp_path, landing):
     assert (row.location, row.new_checkpoint, row.input_num) == (loc, 1, 2)
     pay = [v for v in row.validation if v.check_name == "Salary positive"][0]
     assert pay.constraint_metric.value == 0.5
+
+
+def test_avro_batch_missing_a_column(spark, tmp_path, landing):
+    landing.avro("in/thin/avro", "s1", 1, [(1, "A", 1.0)])
+    ledger = str(tmp_path / "ledger")
+    row = run_audit(
+        spark, ledger, landing.listing(), root=landing.root,
+        columns=["id", "name", "salary", "country"],
+    ).collect()[0]
+    m = metrics_of(row)
+    assert m[("Completeness", "name")] == (True, 1.0)
+    assert m[("Completeness", "country")] == (True, 0.0)
