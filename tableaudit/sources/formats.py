@@ -37,11 +37,14 @@ CSV_READ_OPTIONS = {
 # pattern stops at milliseconds).
 MICROSECOND_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Surrounding spaces are data: the writer's default would trim them.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     **MICROSECOND_TIMESTAMPS,
 }
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tableaudit.sources import read, read_avro, read_csv, read_json, scratch_path, write
 from tableaudit.sources.formats import iso_timestamp
@@ -50,8 +52,7 @@ def test_append_adds_and_overwrite_replaces(spark, rows):
 def test_csv_round_trip_with_inferred_types(spark, rows):
     target = scratch_path(spark, "round-csv")
     as_text = rows.withColumn("at", iso_timestamp("at"))
-    write(as_text.coalesce(2), "csv", target, mode="overwrite",
-          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    write(as_text.coalesce(2), "csv", target, mode="overwrite")
     back = read_csv(spark, target)
     assert [f.dataType.simpleString() for f in back.schema.fields] == [
         "bigint", "string", "double", "timestamp",
@@ -75,3 +76,19 @@ def test_json_infers_alphabetical_columns(spark, rows):
 def test_iso_text_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 6),)], "at timestamp")
     assert df.select(iso_timestamp("at")).first()[0].endswith("Z")
+
+
+TEXT = st.text(
+    alphabet=st.sampled_from(list('ab ,"\n\t\'é😀\u05d0\u0301')), min_size=1, max_size=12
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(TEXT, min_size=1, max_size=8))
+def test_csv_text_round_trip(spark, values):
+    # Generated text: quotes, commas, line breaks, tabs, surrounding spaces.
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, v string")
+    target = scratch_path(spark, "text-csv")
+    write(df, "csv", target, mode="overwrite")
+    back = {r.id: r.v for r in read_csv(spark, target).collect()}
+    assert back == dict(enumerate(values))
