@@ -281,6 +281,24 @@ def header_drift(
     )
 
 
+def without_quarantined(
+    landing: DataFrame,
+    registrations: DataFrame,
+    expected_header: str = ",".join(USER_COLUMNS),
+) -> DataFrame:
+    """The file listing minus the files of CSV batches whose headers disagree.
+
+    Hand the result to ``run_audit`` to hold such batches back; the location
+    then waits at that batch until the files are fixed or re-listed.
+    """
+    held = (
+        header_drift(landing, registrations, expected_header)
+        .where("quarantined")
+        .select("location", "seq")
+    )
+    return landing.join(held, ["location", "seq"], "left_anti")
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV batches with header-order drift, flagged for quarantine."""
     return header_drift(_landing(spark, data_dir), _registrations(spark, data_dir))

@@ -217,3 +217,17 @@ def test_avro_batch_missing_a_column(spark, tmp_path, landing):
     m = metrics_of(row)
     assert m[("Completeness", "name")] == (True, 1.0)
     assert m[("Completeness", "country")] == (True, 0.0)
+
+
+def test_quarantine_holds_back_disagreeing_batches(spark, tmp_path, landing):
+    from tableaudit.plans.landing import without_quarantined
+
+    landing.csv("in/q/csv", "s1", 1, HEADER, ["1,A,1"])
+    landing.csv("in/q/csv", "s2", 1, "name,id,salary", ["B,2,2"])
+    landing.csv("in/ok/csv", "s1", 1, HEADER, ["3,C,3"])
+    listing = landing.listing()
+    registrations = spark.createDataFrame([], "file_id bigint")
+    kept = without_quarantined(listing, registrations, expected_header=HEADER)
+    assert sorted(r.path for r in kept.collect()) == ["in/ok/csv/s1/userdata1.csv"]
+    rows = run_audit(spark, str(tmp_path / "ledger"), kept, root=landing.root).collect()
+    assert [r.location for r in rows] == ["in/ok/csv"]
