@@ -245,18 +245,25 @@ class Verification:
 
     def report(self) -> DataFrame:
         """Constraint outcome with its metric flattened into columns."""
-        return self.validations().select(
-            *self._key_cols(),
-            "check_name",
-            "check_level",
-            "check_success",
-            "constraint_success",
-            "constraint_message",
-            F.col("constraint_metric.entity").alias("metric_entity"),
-            F.col("constraint_metric.name").alias("metric_name"),
-            F.col("constraint_metric.instance").alias("metric_instance"),
-            F.col("constraint_metric.success").alias("metric_success"),
-            F.col("constraint_metric.value").alias("metric_value"),
+        items = []
+        for k, check, c, ok in self._constraints():
+            v = self.result.value_name(c.analyzer)
+            a = c.analyzer
+            items.append(
+                "named_struct("
+                f"'check_name', {sql_literal(check.description)}, "
+                f"'check_level', {sql_literal(check.level)}, "
+                f"'check_success', `_check{k}`, "
+                f"'constraint_success', {ok}, "
+                f"'constraint_message', {self._message_sql(c, ok)}, "
+                f"'metric_entity', {sql_literal(a.entity)}, "
+                f"'metric_name', {sql_literal(a.name)}, "
+                f"'metric_instance', {sql_literal(a.instance)}, "
+                f"'metric_success', {v} IS NOT NULL, "
+                f"'metric_value', coalesce({v}, CAST(0 AS DOUBLE)))"
+            )
+        return self.frame.select(
+            *self._key_cols(), F.inline(F.expr("array(" + ", ".join(items) + ")"))
         )
 
     def check_results(self) -> DataFrame:
