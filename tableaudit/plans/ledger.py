@@ -232,6 +232,13 @@ def discover_backlog(plan: DataFrame, listing: DataFrame, max_runs: int) -> Data
 
 
 def _common_type(types: list[T.DataType]) -> T.DataType:
+    """One type for a column inferred separately per file group.
+
+    Whole numbers are widened to ``bigint`` so that batches inferred apart
+    share one schema; mixed numbers become ``double``, anything else text.
+    """
+    small = (T.IntegerType, T.ShortType, T.ByteType)
+    types = [T.LongType() if isinstance(t, small) else t for t in types]
     first = types[0]
     if all(t == first for t in types):
         return first
@@ -267,7 +274,7 @@ def read_csv_batch(
 
     def read_group(header: object, paths: list[str]) -> DataFrame:
         if schema is None:
-            return read_csv(spark, paths, enforceSchema="false")
+            return read_csv(spark, paths, widen=False, enforceSchema="false")
         if isinstance(header, str):
             names = header.split(",")
             laid_out = T.StructType(
