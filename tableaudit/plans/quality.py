@@ -415,6 +415,41 @@ def review_vote_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Release date formats seen in movie records: day-month-year with a
+# three-letter month ("13-Jan-41"), ISO dates ("1941-01-13"), and "TBD".
+RELEASE_DATE_FORMATS = (
+    ("Release_Date D-Mon-YY", "Release_Date RLIKE '^[0-9]{1,2}-[A-Z][a-z]{2}-[0-9]{2}$'"),
+    ("Release_Date ISO", "Release_Date RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"),
+    ("Release_Date TBD", "Release_Date = 'TBD'"),
+)
+
+
+def release_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of movie rows whose release date is in each recognised format.
+
+    Compliance metrics over all rows (NULL complies with none), in one scan;
+    shares that add up to less than one point at unrecognised text.
+    """
+    rules = [Compliance(rule, predicate) for rule, predicate in RELEASE_DATE_FORMATS]
+    return run_analysis(_movies(spark, data_dir), rules).metrics()
+
+
+# Allowed values of coded review fields.
+REVIEW_DOMAINS = (
+    ("marketplace upper case", "marketplace = upper(marketplace)"),
+    ("verified_purchase Y or N", "verified_purchase IN ('Y', 'N')"),
+    ("vine Y or N", "vine IN ('Y', 'N')"),
+    ("star_rating 1 to 5", "star_rating BETWEEN 1 AND 5"),
+    ("helpful within total", "helpful_votes <= total_votes"),
+)
+
+
+def review_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reviews whose coded fields hold allowed values, one scan."""
+    rules = [Compliance(rule, predicate) for rule, predicate in REVIEW_DOMAINS]
+    return run_analysis(_reviews(spark, data_dir), rules).metrics()
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL over the same tables stating what the queries above return.
 
@@ -668,3 +703,21 @@ SELECT product_category AS category, COUNT(*) AS reviews,
             THEN 'Success' ELSE 'Warning' END AS status
 FROM reviews GROUP BY product_category
 """
+
+RELEASE_DATE_FORMATS_SQL = union(
+    [
+        metric_row("Column", "Compliance", "Release_Date D-Mon-YY", compliance_sql(
+            "movies", "regexp_full_match(Release_Date, '[0-9]{1,2}-[A-Z][a-z]{2}-[0-9]{2}')")),
+        metric_row("Column", "Compliance", "Release_Date ISO", compliance_sql(
+            "movies", "regexp_full_match(Release_Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')")),
+        metric_row("Column", "Compliance", "Release_Date TBD", compliance_sql(
+            "movies", "Release_Date = 'TBD'")),
+    ]
+)
+
+REVIEW_DOMAINS_SQL = union(
+    [
+        metric_row("Column", "Compliance", rule, compliance_sql("reviews", predicate))
+        for rule, predicate in REVIEW_DOMAINS
+    ]
+)

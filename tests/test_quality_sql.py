@@ -47,3 +47,17 @@ def test_matches_reference_sql(spark, request, folder, query, sql):
 def test_vote_consistency(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(Q.review_vote_consistency(spark, data_dir), data_dir, Q.VOTE_CONSISTENCY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (Q.release_date_formats, Q.RELEASE_DATE_FORMATS_SQL),
+        (Q.review_value_domains, Q.REVIEW_DOMAINS_SQL),
+    ],
+    ids=["release_date_formats", "review_value_domains"],
+)
+def test_domain_rules(spark, request, folder, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(query(spark, data_dir), data_dir, sql)
