@@ -117,13 +117,14 @@ def _prepare(df: DataFrame, analyzers: Sequence[Analyzer]):
     """Preconditions, state aggregates and value expressions (SQL text)."""
     reasons: list[str] = []
     values: dict[int, str | Column] = {}
+    inline: dict[int, str] = {}
     states: list[tuple[str, str, str]] = []
     grouped: list[int] = []
     for i, a in enumerate(analyzers):
         reason = a.precondition(df)
         if reason is not None:
             reasons.append(reason)
-            values[i] = "CAST(NULL AS DOUBLE)"
+            values[i] = inline[i] = "CAST(NULL AS DOUBLE)"
             continue
         reasons.append(a.undefined_reason())
         if a.groups_rows:
@@ -133,7 +134,8 @@ def _prepare(df: DataFrame, analyzers: Sequence[Analyzer]):
         names = {k: f"_s{i}_{k}" for k in local}
         states.extend((names[k], sql, kind) for k, (sql, kind) in local.items())
         values[i] = a.value({k: f"`{n}`" for k, n in names.items()})
-    return reasons, values, states, grouped
+        inline[i] = a.value({k: f"({sql})" for k, (sql, _) in local.items()})
+    return reasons, values, states, grouped, inline
 
 
 def _as_column(value: str | Column, name: str) -> Column:
@@ -151,9 +153,15 @@ def run_analysis(
     value) becomes NULL in its own column; the others are unaffected.
     """
     chosen = unique(analyzers)
-    reasons, values, states, grouped = _prepare(df, chosen)
-    aggs = [F.expr(f"{sql} AS `{name}`") for name, sql, _ in states]
+    reasons, values, states, grouped, inline = _prepare(df, chosen)
     key_cols = [column_ref(k) for k in keys]
+    if chosen and not grouped:
+        # Every value is an expression over aggregates: one Aggregate node
+        # computes them all (Catalyst shares identical aggregates).
+        exprs = [F.expr(f"{inline[i]} AS `_v{i}`") for i in range(len(chosen))]
+        frame = df.groupBy(*key_cols).agg(*exprs) if keys else df.agg(*exprs)
+        return AnalysisResult(frame, chosen, tuple(reasons), tuple(keys))
+    aggs = [F.expr(f"{sql} AS `{name}`") for name, sql, _ in states]
     if keys:
         frame = df.groupBy(*key_cols).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     elif aggs:
@@ -216,7 +224,7 @@ def run_rollup(
     the attached rows (say, the sorted file paths) are kept beside the keys.
     """
     chosen = unique(analyzers)
-    reasons, values, states, grouped = _prepare(df, chosen)
+    reasons, values, states, grouped, _ = _prepare(df, chosen)
     if grouped:
         raise ValueError("frequency analyzers cannot be rolled up from partial states")
     per_inner = df.groupBy(*[column_ref(k) for k in inner_keys]).agg(
