@@ -196,14 +196,14 @@ def run_analysis(
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 
 
-def _rollup(name: str, kind: str) -> Column:
+def _rollup_sql(name: str, kind: str) -> str:
     col = f"`{name}`"
     if kind == COUNT:
-        return F.expr(f"coalesce(sum({col}), 0) AS {col}")
+        return f"coalesce(sum({col}), 0)"
     if kind == SUM:
-        return F.expr(f"sum({col}) AS {col}")
+        return f"sum({col})"
     if kind == SKETCH:
-        return F.expr(f"hll_union_agg({col}, true) AS {col}")
+        return f"hll_union_agg({col}, true)"
     raise ValueError(f"state {name} cannot be rolled up")
 
 
@@ -231,17 +231,20 @@ def run_rollup(
         *[F.expr(f"{sql} AS `{name}`") for name, sql, _ in states],
     )
     attached = attach(per_inner)
+    # Values are computed in the roll-up aggregate itself: each state name
+    # in a value expression stands for its rolled-up aggregate.
+    rolled = {name: _rollup_sql(name, kind) for name, _, kind in states}
+    rolled_values = []
+    for i in range(len(chosen)):
+        text = values[i]
+        for name, sql in rolled.items():
+            text = text.replace(f"`{name}`", f"({sql})")
+        rolled_values.append(F.expr(f"{text} AS `_v{i}`"))
     key_cols = [column_ref(k) for k in keys]
     extra = extra or {}
-    frame = attached.groupBy(*key_cols).agg(
-        *[_rollup(name, kind) for name, _, kind in states],
+    out = attached.groupBy(*key_cols).agg(
         *[col.alias(name) for name, col in extra.items()],
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    out = frame.select(
-        *key_cols,
-        *[F.col(name) for name in extra],
-        *[_as_column(values[i], f"_v{i}") for i in range(len(chosen))],
+        *rolled_values,
     )
     return AnalysisResult(out, chosen, tuple(reasons), tuple(keys))
 
