@@ -4,9 +4,10 @@ An analyzer does not compute anything by itself.  It contributes aggregate
 *states* (Spark SQL aggregate expressions, as text) to a shared aggregation
 and then turns those states into one ``double`` value, or NULL when the value
 is undefined.  Text keeps planning cheap: each state is one expression handed
-to the session, however many columns a profile covers.  Because every analyzer is expressed this way, any number of them
-over one table becomes a single ``Aggregate`` node, i.e. one scan with
-partial (map-side) aggregation, whatever the number of columns.
+to the session, however many columns a profile covers.  Because every
+analyzer is expressed this way, any number of them over one table becomes a
+single ``Aggregate`` node, i.e. one scan with partial (map-side)
+aggregation, whatever the number of columns.
 
 The states of the scan-based analyzers are re-aggregatable (counts and sums
 roll up by ``sum``, HyperLogLog sketches by ``hll_union_agg``), which lets a

@@ -1,9 +1,10 @@
 """Running analyzers: one shared aggregate per table (or per group).
 
 ``run_analysis`` turns a list of analyzers into a single aggregation.  Every
-scan-based analyzer adds its states to one ``groupBy(keys).agg(...)`` (or a
-global ``agg``), so a profile of any width is one scan with partial
-aggregation.  Each ``Uniqueness`` adds one frequency aggregation: without
+scan-based analyzer adds its value, an expression over its aggregate states,
+to one ``groupBy(keys).agg(...)`` (or a global ``agg``), so a profile of any
+width is one scan with partial aggregation; Catalyst computes identical
+states (say, the row count) once.  Each ``Uniqueness`` adds one frequency aggregation: without
 keys it is attached as a scalar subquery (Spark runs it once, no join), with
 keys it is joined back on the group keys, which are few compared with rows.
 
