@@ -60,3 +60,11 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     plan = plan_text(basics.filter_compare(spark, sf001))
     assert "PushedFilters: [IsNotNull(star_rating), LessThan(star_rating,3)]" in plan
     assert "ReadSchema: struct<review_id:string,product_id:string,star_rating:int>" in plan
+
+
+def test_stock_suite_shares_its_aggregates(spark, sf001):
+    plan = plan_text(quality.default_validations(spark, sf001))
+    partial = [line for line in plan.split("\n") if "partial_count" in line][0]
+    # One row count for all sixteen metrics, one count per column, one rule.
+    assert partial.count("partial_count(1)") == 1
+    assert partial.count("partial_count(") == 16
