@@ -201,6 +201,40 @@ def row_fingerprint(columns) -> F.Column:
     )
 
 
+def sender_of(path: F.Column) -> F.Column:
+    """The sender folder of a landing path ``<location>/<sender>/<file>``."""
+    return F.element_at(F.split(path, "/"), -2)
+
+
+def profile_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every user column per landing location and sender.
+
+    The sender is the folder above each file.  Per-file states are rolled up
+    per (location, sender), so the rows are scanned once.
+    """
+    landing = _landing(spark, data_dir).select(
+        "file_id", "location", sender_of(F.col("path")).alias("sender")
+    )
+    analyzers = profile_analyzers(USER_COLUMNS)
+    result = run_rollup(
+        _registrations(spark, data_dir).select("file_id", *USER_COLUMNS),
+        analyzers,
+        inner_keys=["file_id"],
+        attach=lambda per_file: per_file.join(landing, on="file_id", how="inner"),
+        keys=["location", "sender"],
+    )
+    size = result.value(analyzers[0])
+    items = [
+        F.struct(F.lit(a.instance).alias("instance"), result.value(a).alias("value"))
+        for a in analyzers[1:]
+    ]
+    return (
+        result.frame.where(size > 0)
+        .select("location", "sender", size.cast("bigint").alias("rows"), F.inline(F.array(*items)))
+        .select("location", "sender", "instance", "rows", "value")
+    )
+
+
 def uniqueness_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration ids held by more than one row, with rows and versions.
 
@@ -568,3 +602,13 @@ SELECT location, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS distinct_rows,
        (SUM(n) - COUNT(*)) / SUM(n) AS repeated_share
 FROM per_row GROUP BY location
 """
+
+SENDER_COMPLETENESS_SQL = (
+    "WITH located AS (SELECT f.location, string_split(f.path, '/')[-2] AS sender, r.* "
+    "FROM registrations r JOIN landing_files f ON r.file_id = f.file_id)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT location, sender, '{c}' AS instance, COUNT(*) AS rows, "
+        f"COUNT({c}) / COUNT(*) AS value FROM located GROUP BY location, sender"
+        for c in USER_COLUMNS
+    )
+)

@@ -54,6 +54,7 @@ ADDED = [
     (L.late_registrations, L.LATE_REGISTRATIONS_SQL),
     (L.batch_profile_comparison, L.BATCH_COMPARISON_SQL),
     (L.duplicate_rows_by_location, L.DUPLICATE_ROWS_SQL),
+    (L.profile_by_sender, L.SENDER_COMPLETENESS_SQL),
 ]
 
 
