@@ -450,6 +450,29 @@ def review_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis(_reviews(spark, data_dir), rules).metrics()
 
 
+# Expected shapes of registration fields: an e-mail address with one "@"
+# and a dotted domain; a card number of 13 to 19 digits, bare or in dashed
+# groups of four; a birth date written month/day/year.
+REGISTRATION_FORMATS = (
+    ("email address", "email", "[^@ ]+@[^@ ]+[.][^@ ]+"),
+    ("cc digits", "cc", "[0-9]{13,19}|[0-9]{4}(-[0-9]{4}){3}"),
+    ("birthdate M/D/YYYY", "birthdate", "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"),
+)
+
+
+def registration_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of registrations whose email, card number and birth date are well formed.
+
+    Compliance metrics over all rows in one scan; NULL and empty text do not
+    comply, so each share also reflects missing values.
+    """
+    rules = [
+        Compliance(rule, f"{column} RLIKE '^({pattern})$'")
+        for rule, column, pattern in REGISTRATION_FORMATS
+    ]
+    return run_analysis(_registrations(spark, data_dir), rules).metrics()
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL over the same tables stating what the queries above return.
 
@@ -721,3 +744,11 @@ REVIEW_DOMAINS_SQL = union(
         for rule, predicate in REVIEW_DOMAINS
     ]
 )
+
+REGISTRATION_FORMATS_SQL = union(
+    [
+        metric_row("Column", "Compliance", rule, compliance_sql(
+            "registrations", f"regexp_full_match({column}, '{pattern}')"))
+        for rule, column, pattern in REGISTRATION_FORMATS
+    ]
+)

@@ -55,8 +55,9 @@ def test_vote_consistency(spark, request, folder):
     [
         (Q.release_date_formats, Q.RELEASE_DATE_FORMATS_SQL),
         (Q.review_value_domains, Q.REVIEW_DOMAINS_SQL),
+        (Q.registration_value_formats, Q.REGISTRATION_FORMATS_SQL),
     ],
-    ids=["release_date_formats", "review_value_domains"],
+    ids=["release_date_formats", "review_value_domains", "registration_value_formats"],
 )
 def test_domain_rules(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
