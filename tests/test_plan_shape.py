@@ -14,7 +14,9 @@ QUERIES = [
         (quality, ["default_validations", "validation_records", "verification_suite",
                    "metric_uniqueness", "analysis_run", "review_analysis_job",
                    "approx_distinct_customers_by_product", "review_suite_by_category",
-                   "profile_table", "check_results", "review_vote_consistency"]),
+                   "profile_table", "check_results", "review_vote_consistency",
+                   "review_value_domains", "release_date_formats",
+                   "registration_value_formats"]),
         (profiles, ["flatten_structs", "flatten_paths", "map_to_columns", "nested_profile",
                     "latest_per_key", "name_struct", "char_position_map"]),
         (basics, ["derive_columns", "format_rows", "sort_rows", "limit_rows",
@@ -22,7 +24,8 @@ QUERIES = [
         (landing, ["audit_record", "profile_by_location", "uniqueness_violations",
                    "file_arrival_report", "discover_batch_files", "ledger_failures",
                    "ledger_metric_history", "ledger_latest_state", "csv_header_drift",
-                   "ledger_metric_drift", "late_registrations"]),
+                   "ledger_metric_drift", "late_registrations", "profile_by_sender",
+                   "duplicate_rows_by_location", "batch_profile_comparison"]),
         (storage, ["scan_parquet"]),
     ]
     for name in names
