@@ -8,7 +8,7 @@ from tableaudit.sources.formats import (
     read_json,
     write,
 )
-from tableaudit.sources.scratch import scratch_path
+from tableaudit.sources.scratch import materialize, scratch_path
 from tableaudit.sources.tables import read_table
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "read_csv",
     "read_json",
     "read_table",
+    "materialize",
     "scratch_path",
     "write",
 ]
