@@ -26,7 +26,8 @@ DISCOUNT = 0.75
 #: The share of training texts, per language, that may be less certain than what is accepted.
 REJECTED_TRAINING = 0.01
 UNKNOWN = "und"
-_BLOCK = 1 << 18
+#: Characters counted at a time.
+_BLOCK = 1 << 19
 
 
 def ngrams(text: str, order: int = ORDER) -> np.ndarray:
@@ -53,7 +54,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in batches:
             batch = batch[[has_letter(t) for t in batch["text"]]]
             for lang, texts in batch.groupby("lang")["text"]:
-                blocks = texts.str.len().cumsum() // (_BLOCK * 8)
+                blocks = texts.str.len().cumsum() // _BLOCK
                 for _, part in texts.groupby(blocks):
                     grams, n = np.unique(np.concatenate([ngrams(t) for t in part]), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})

@@ -13,10 +13,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tableaudit.sources.tables import read_table
 
@@ -26,8 +27,8 @@ WORD = re.compile(r" *[^ ]+| +")
 #: What each piece costs where the model only ranks its merges.
 RANKED_PIECE = 1e7
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Characters searched at a time, and words remembered by a task.
-_BLOCK, _REMEMBERED = 1 << 17, 1 << 20
+#: Texts encoded at a time, characters searched at a time, and words remembered by a task.
+_TEXTS, _BLOCK, _REMEMBERED = 128, 1 << 16, 1 << 18
 
 
 class Pieces:
@@ -140,16 +141,17 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFra
     """
     pieces = Pieces(model_file)
 
-    @F.pandas_udf("piece_ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            ids = []
-            for first in range(0, len(texts), 256):
-                ids += pieces.encode(texts.iloc[first : first + 256].tolist())
-            yield pd.DataFrame({"piece_ids": ids, "decoded": [None if i is None else pieces.decode(i) for i in ids]})
-
-    coded = docs.withColumn("_coded", encode(text))
-    return coded.withColumns({"piece_ids": F.col("_coded.piece_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(first, _TEXTS)
+                ids = pieces.encode(part.column(text).to_pylist())
+                lists = pa.array(ids, pa.list_(pa.int32()))
+                decoded = pa.array([None if i is None else pieces.decode(i) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, decoded], [*part.schema.names, "piece_ids", "decoded"])
+
+    kept = docs.drop("piece_ids", "decoded")
+    return kept.mapInArrow(encode, StructType([*kept.schema, StructField("piece_ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
 
 
 def default_model() -> str:

@@ -66,12 +66,12 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            raws = [(text or "").encode() for text in batch["text"]]
-            blocks = np.cumsum([len(raw) for raw in raws]) // BLOCK
-            for rows in np.split(np.arange(len(raws)), np.flatnonzero(np.diff(blocks)) + 1):
-                text, start, windows, anchor = segments([raws[i] for i in rows], length)
+            blocks = np.cumsum([len(text or "") for text in batch["text"]]) // BLOCK
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(blocks)) + 1):
+                raws = [(text or "").encode() for text in batch["text"].iloc[rows]]
+                text, start, windows, anchor = segments(raws, length)
                 row = rows[text]
-                places = zip(row.tolist(), start.tolist(), (start + windows + length - 1).tolist())
+                places = zip(text.tolist(), start.tolist(), (start + windows + length - 1).tolist())
                 digest = np.fromiter((xxhash.xxh3_64_intdigest(raws[i][a:b]) for i, a, b in places), np.uint64, len(row)).view(np.int64)
                 yield pd.DataFrame({"doc": batch["doc"].to_numpy()[row], "mark": batch["mark"].to_numpy()[row], "start": start, "windows": windows, "anchor": anchor, "digest": digest})
 
