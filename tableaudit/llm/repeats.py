@@ -24,7 +24,7 @@ from tableaudit.sources.tables import read_table
 
 ANCHOR = 64
 #: Bytes of segments that share a suffix array, about.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: An anchor with more differing segments than this is compared by window hashes, which spread over all tasks.
 CROWDED = 4096
 
