@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.frames import map_frames
 from tableaudit.sources import materialize
 from tableaudit.sources.tables import read_table
 
@@ -168,7 +169,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
         plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        found.append(plain.mapInPandas(look, "doc_id long, item_id long, similarity double, first_word long, n_words long"))
+        found.append(map_frames(plain, look, "doc_id long, item_id long, similarity double, first_word long, n_words long"))
     result = found[0]
     for more in found[1:]:
         result = result.union(more)

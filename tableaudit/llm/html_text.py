@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.frames import map_frames
 from tableaudit.llm.url_filter import with_host_and_path
 from tableaudit.sources import materialize, read_table
 
@@ -138,7 +139,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     hosts = with_host_and_path(pages.select("page_id", "url", "html")).select("page_id", "url", "host", "html")
     schema = "page_id long, url string, host string, blocks array<struct<text: string, around: array<long>>>, article long"
-    parsed = hosts.mapInPandas(parse, schema).withColumn("row", F.monotonically_increasing_id())
+    parsed = map_frames(hosts, parse, schema).withColumn("row", F.monotonically_increasing_id())
     parsed = materialize(parsed, "parsed-pages")
     elements = parsed.select("row", "host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
     articles = parsed.groupBy("host").agg(F.approx_count_distinct("article").alias("articles"))

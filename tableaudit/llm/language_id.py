@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.frames import map_frames, summed
 from tableaudit.sources import materialize, read_table
 
 #: Characters of the longest n-gram; each takes 21 bits of a 64-bit number.
@@ -26,8 +27,8 @@ DISCOUNT = 0.75
 #: The share of training texts, per language, that may be less certain than what is accepted.
 REJECTED_TRAINING = 0.01
 UNKNOWN = "und"
-#: Characters counted at a time.
-_BLOCK = 1 << 19
+#: Tables of counts that a task holds per language before it adds them up.
+_PARTS = 32
 
 
 def ngrams(text: str, order: int = ORDER) -> np.ndarray:
@@ -51,15 +52,18 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """``(lang, gram, n)`` over all rows of ``docs(text, lang)``; texts without letters teach nothing."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, list] = {}
         for batch in batches:
-            batch = batch[[has_letter(t) for t in batch["text"]]]
-            for lang, texts in batch.groupby("lang")["text"]:
-                blocks = texts.str.len().cumsum() // _BLOCK
-                for _, part in texts.groupby(blocks):
-                    grams, n = np.unique(np.concatenate([ngrams(t) for t in part]), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
-
-    counted = docs.where("lang is not null").select("text", "lang").mapInPandas(count, "lang string, gram long, n long")
+            for lang, texts in batch[[has_letter(t) for t in batch["text"]]].groupby("lang")["text"]:
+                parts = held.setdefault(lang, [])
+                parts.append(np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True))
+                if len(parts) == _PARTS:
+                    held[lang] = [summed(parts)]
+        for lang, parts in held.items():
+            grams, n = summed(parts)
+            yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+
+    counted = map_frames(docs.where("lang is not null").select("text", "lang"), count, "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 

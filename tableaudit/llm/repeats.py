@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.frames import map_frames
 from tableaudit.llm.suffix_arrays import SuffixArray, substring_hashes
 from tableaudit.sources import materialize
 from tableaudit.sources.tables import read_table
@@ -75,7 +76,7 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
                 digest = np.fromiter((xxhash.xxh3_64_intdigest(raws[i][a:b]) for i, a, b in places), np.uint64, len(row)).view(np.int64)
                 yield pd.DataFrame({"doc": batch["doc"].to_numpy()[row], "mark": batch["mark"].to_numpy()[row], "start": start, "windows": windows, "anchor": anchor, "digest": digest})
 
-    return docs.mapInPandas(cut, "doc long, mark int, start long, windows int, anchor long, digest long")
+    return map_frames(docs, cut, "doc long, mark int, start long, windows int, anchor long, digest long")
 
 
 def _covered(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -126,7 +127,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows += [(c["anchor"], c["digest"], c["kinds"], raw[c["start"] : c["start"] + c["windows"] + length - 1]) for c in cuts]
             yield pd.DataFrame(rows, columns=["anchor", "digest", "kinds", "bytes"])
 
-    cut = docs.join(places, _same_document(docs, places)).select("text", "cuts").mapInPandas(slices, "anchor long, digest long, kinds long, bytes binary")
+    cut = map_frames(docs.join(places, _same_document(docs, places)).select("text", "cuts"), slices, "anchor long, digest long, kinds long, bytes binary")
     cut = materialize(cut, "differing-segments")
     crowded = F.col("kinds") > CROWDED
     total = cut.where(~crowded).agg(F.sum(F.length("bytes"))).first()[0] or 0
@@ -151,7 +152,7 @@ def _covered_when_crowded(cut: DataFrame, length: int) -> DataFrame:
                 marks = [xxhash.xxh3_128_digest(raw[i : i + length]) for i in range(len(raw) - length + 1)]
                 yield pd.DataFrame({"anchor": anchor, "digest": digest, "first": np.arange(len(marks)), "window": marks})
 
-    every = cut.mapInPandas(windows, "anchor long, digest long, first long, window binary")
+    every = map_frames(cut, windows, "anchor long, digest long, first long, window binary")
     again = every.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
     return every.join(again, "window", "left_semi").select("anchor", "digest", "first", (F.col("first") + length).alias("last"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.llm.components import components
+from tableaudit.llm.frames import map_frames
 from tableaudit.sources import materialize
 from tableaudit.sources.tables import read_table
 
@@ -42,15 +43,15 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 3, name: str = "fingerprint") -> DataFrame:
-    """``docs`` with its SimHash as a signed long in column ``name``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``(doc_id, fingerprint)`` of ``docs(doc_id, text)``, the fingerprint as a signed long."""
 
-    @F.pandas_udf("long")
-    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    def simhash(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            prints = np.array([fingerprint(text, shingle_words) for text in frame["text"]], np.uint64)
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": prints.view(np.int64)})
 
-    return docs.withColumn(name, simhash(F.col(text)))
+    return map_frames(docs, simhash, "doc_id long, fingerprint long")
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +130,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     keep their rows; a row without an id takes part and may get a NULL group
     when no member has an id.  Other columns of ``docs`` are not read.
     """
-    prints = materialize(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text")), "_text", shingle_words).drop("_text"), "fingerprints")
+    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    prints = materialize(fingerprints(plain, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     roots = components(link_fingerprints(distinct, distance)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

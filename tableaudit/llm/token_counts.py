@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tableaudit.llm.frames import map_frames
 from tableaudit.sources import read_table, scratch_path
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
@@ -69,7 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, doc_id: str =
     keyed = plain.withColumn("content", F.unhex(F.sha2(key, 256)))
     stored = read_cache(docs.sparkSession, cache, version)
     misses = keyed.select("content", "text").dropDuplicates(["content"]).join(stored, "content", "left_anti")
-    misses.mapInPandas(encoded, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    map_frames(misses.select("content", "text"), encoded, CACHE_SCHEMA).write.mode("append").parquet(cache)
     # Two runs at a time may store a text twice, with the same count.
     stored = read_cache(docs.sparkSession, cache, version).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
     digests = keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
