@@ -92,13 +92,9 @@ class ItemSearch:
         self.numbers = {word: n for n, word in enumerate(sorted({w for _, words in texts for w in words}), 1)}
         self.shingles = [np.unique(shingle_hashes(words), return_counts=True) for _, words in texts]
         self.known = np.unique(np.concatenate([self._codes(words) for _, words in texts] or [np.empty(0, np.uint64)]))
-        by_size: dict[int, list[int]] = {}
-        for n, (_, words) in enumerate(texts):
-            by_size.setdefault(len(words) - SHINGLE + 1, []).append(n)
-        self.sizes = {
-            size: (members, HammingIndex(np.concatenate([window_fingerprints(shingle_hashes(texts[n][1]), size) for n in members]), RADIUS))
-            for size, members in by_size.items()
-        }
+        self.sizes = np.array([len(words) - SHINGLE + 1 for _, words in texts])
+        prints = [window_fingerprints(shingle_hashes(words), size) for (_, words), size in zip(texts, self.sizes)]
+        self.index = HammingIndex(np.concatenate([*prints, np.empty(0, np.uint64)]), RADIUS)
 
     def _codes(self, words: list[str]) -> np.ndarray:
         """A code for each shingle made of the items' words; zero for all others."""
@@ -122,7 +118,7 @@ class ItemSearch:
             return []
         hashes = shingle_hashes(words)
         best: dict[int, tuple[float, int, int]] = {}
-        for size, (members, index) in self.sizes.items():
+        for size in np.unique(self.sizes).tolist():
             size_here = min(size, len(hashes))
             near = np.zeros(len(hashes) + 1, np.int64)
             np.add.at(near, np.maximum(shared - size_here + 1, 0), 1)
@@ -132,8 +128,9 @@ class ItemSearch:
                 if not len(run):
                     continue
                 prints = window_fingerprints(hashes[run[0] : run[-1] + size_here], size_here)
-                for query, value in index.search(prints).tolist():
-                    n, start = members[value], int(run[0]) + query
+                pairs = self.index.search(prints)
+                for query, n in pairs[self.sizes[pairs[:, 1]] == size].tolist():
+                    start = int(run[0]) + query
                     likeness = weighted_similarity(hashes[start : start + size_here], *self.shingles[n])
                     if likeness >= SIMILARITY and likeness > best.get(n, (0,))[0]:
                         best[n] = likeness, start, size_here + SHINGLE - 1
