@@ -30,7 +30,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job must be <module>.<function>, e.g. quality.profile_table")
     job = getattr(importlib.import_module(f"tableaudit.plans.{module_name}"), function_name)
 
-    spark = SparkSession.builder.appName(f"tableaudit {args.job}").getOrCreate()
+    # Map keys that differ only in case become columns of their own, also in files.
+    builder = SparkSession.builder.appName(f"tableaudit {args.job}")
+    spark = builder.config("spark.sql.caseSensitive", "true").getOrCreate()
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

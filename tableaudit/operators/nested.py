@@ -131,15 +131,16 @@ def map_keys(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def discover_keys(df: DataFrame, column: str, max_keys: int = 1000) -> list[str]:
-    """The distinct map keys, sorted as text; raises past ``max_keys``.
+def discover_keys(df: DataFrame, column: str, max_keys: int | None = None) -> list[str]:
+    """The distinct map keys, sorted as text.
 
     The output schema of an expansion depends on these keys, so this is the
-    one eager step.  Only distinct keys are collected, bounded by
-    ``max_keys``.
+    one eager step.  Only distinct keys are collected.  A caller that cannot
+    use more than ``max_keys`` columns may set that limit to get an error.
     """
-    rows = map_keys(df, column).limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
+    keys = map_keys(df, column)
+    rows = (keys if max_keys is None else keys.limit(max_keys + 1)).collect()
+    if max_keys is not None and len(rows) > max_keys:
         raise ValueError(
             f"map column {column!r} has more than {max_keys} distinct keys"
         )
@@ -165,7 +166,7 @@ def expand_map(
     column: str,
     keys: Iterable[str] | None = None,
     sep: str = SEP,
-    max_keys: int = 1000,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """Append one column per map key after all existing columns.
 
@@ -183,7 +184,7 @@ def flatten_and_expand(
     map_column: str,
     keys: Iterable[str] | None = None,
     sep: str = SEP,
-    max_keys: int = 1000,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """Flatten every struct, then expand one (flattened) map column."""
     return expand_map(flatten(df, sep), map_column, keys, sep, max_keys)

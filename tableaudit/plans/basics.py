@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions.names import key_value_line
-from tableaudit.operators.relational import union_all as concat_tables
 from tableaudit.sources.scratch import scratch_path
 from tableaudit.sources.tables import read_table
 
@@ -121,30 +120,14 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations of CSV landing files, concatenated per location.
+    """Registrations of all CSV landing files as one table, duplicates kept.
 
-    The rows of each CSV location form one table and the tables are
-    concatenated by position, duplicates kept.  The CSV rows are written
-    once to shared scratch storage, partitioned by location, so each
-    location's table reads only its own partition and the concatenation
-    reads every row once, however many locations there are.
+    The rows already lie in one table, so the files' tables need no
+    concatenation: one semi join with the listing picks them.
     """
-    landing = _landing(spark, data_dir).where(F.col("format") == "csv")
+    files = _landing(spark, data_dir).where(F.col("format") == "csv").select("file_id")
     reg = _registrations(spark, data_dir)
-    located = reg.join(landing.select("file_id", "location"), on="file_id", how="inner")
-    staged = scratch_path(spark, "csv-registrations")
-    located.select(*reg.columns, "location").write.partitionBy("location").parquet(staged)
-    locations = [
-        r["location"]
-        for r in landing.select("location").distinct().orderBy("location").collect()
-    ]
-    if not locations:
-        return reg.where(F.lit(False))
-    by_location = spark.read.parquet(staged)
-    return concat_tables(
-        by_location.where(F.col("location") == loc).select(*reg.columns)
-        for loc in locations
-    )
+    return reg.join(files, on="file_id", how="left_semi").select(reg.columns)
 
 
 def sql_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

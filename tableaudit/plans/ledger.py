@@ -114,13 +114,13 @@ def bootstrap_ledger(ledger: DataFrame, listing: DataFrame) -> DataFrame:
     return ledger.unionByName(seeds)
 
 
-def latest_entries(ledger: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per location: the greatest by ``order`` (ties: any one).
+def latest_entries(ledger: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``location`` and ``columns`` of each location's greatest row by ``order`` (ties: any one).
 
-    ``max_by`` over a struct is a hash aggregate with partial aggregation, so
-    a location with a long history contributes one row per partition.
+    Aggregation is partial, so a location with a long history contributes one
+    row per partition, and only the named columns are read.
     """
-    rest = [c for c in LEDGER_SCHEMA.names if c != "location"]
+    rest = list(columns)
     best = F.max_by(
         F.struct(*[F.col(c) for c in rest]),
         F.struct(*[F.col(c) for c in order]),
@@ -140,7 +140,7 @@ def plan_next(
     ``checkpoint`` becomes the latest ``new_checkpoint`` and ``new_checkpoint``
     one more; the whole run shares ``run_timestamp``.
     """
-    latest = latest_entries(ledger, order)
+    latest = latest_entries(ledger, order, ("datatype", "validation_type", "new_checkpoint"))
     return latest.select(
         "location",
         "datatype",
@@ -260,15 +260,11 @@ def read_csv_batch(
     ``schema`` each group infers its types; with it, the declared types are
     laid out in the group's own header order, so the batch is read in a
     single pass.  The groups are then aligned by column name and
-    concatenated.  Files holding only a header add no rows and are skipped
-    unless the whole batch is such files.
+    concatenated.  Every file is read, whatever size the listing gives; a
+    group of files that hold only a header has no say in the column types.
     """
-    def may_hold_rows(header: str | None, size: int) -> bool:
-        return header is None or size > len(header.encode("utf-8")) + 2
-
-    chosen = [f for f in files if may_hold_rows(f[1], f[2])] or list(files)
     groups: dict[object, list[str]] = {}
-    for path, header, _ in chosen:
+    for path, header, _ in files:
         key = header if header is not None else ("unknown", path)
         groups.setdefault(key, []).append(path)
 
@@ -288,9 +284,17 @@ def read_csv_batch(
 
     frames = [read_group(h, paths) for h, paths in groups.items()]
     names = list(columns) if columns is not None else list(frames[0].columns)
+
+    def without_rows(frame: DataFrame) -> bool:
+        # Inference makes every column of such a group text, so only those are looked into.
+        return all(f.dataType == T.StringType() for f in frame.schema) and frame.isEmpty()
+
+    telling = frames
+    if schema is None and len(frames) > 1:
+        telling = [f for f in frames if not without_rows(f)] or frames
     types = {}
     for n in names:
-        found = [f.schema[n].dataType for f in frames if n in f.columns]
+        found = [f.schema[n].dataType for f in telling if n in f.columns]
         types[n] = _common_type(found) if found else T.StringType()
     aligned = [
         f.select(

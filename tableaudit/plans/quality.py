@@ -349,7 +349,7 @@ def cached_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is cached, both answers are computed from the cache, then the
     cache is released; the one-row answer is returned as a DataFrame.
     """
-    movies = _movies(spark, data_dir).select("Major_Genre").cache()
+    movies = _movies(spark, data_dir).cache()
     try:
         rows = movies.count()
         genres = movies.agg(F.count_distinct("Major_Genre")).first()[0]

@@ -50,22 +50,17 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
     """
     names = [f.name for f in schema.fields]
     values = F.array(*[F.col(f"`{n}`") for n in names])
-    declared = F.array(*[F.lit(n) for n in names])
-    # A header line names columns only (a file may carry fewer of them).
-    is_header = F.forall(
-        values, lambda v: v.isNull() | F.array_contains(declared, v)
-    ) & F.exists(values, lambda v: v.isNotNull())
+    # A file is read from its first line on, so its least line number is its header's.
     tagged = raw.select(
         "_file",
         values.alias("_values"),
-        is_header.alias("_is_header"),
+        F.monotonically_increasing_id().alias("_line"),
     )
-    files = (
-        tagged.where("_is_header")
-        .groupBy("_file")
-        .agg(F.first("_values").alias("_header"))
+    files = tagged.groupBy("_file").agg(
+        F.min_by("_values", "_line").alias("_header"), F.min("_line").alias("_first")
     )
-    rows = tagged.where(~F.col("_is_header")).join(files, on="_file", how="left")
+    rows = tagged.join(files, on="_file").where(F.col("_line") > F.col("_first"))
+    files = files.drop("_first")
     typed = rows.select(
         "_file",
         *[
@@ -86,7 +81,7 @@ def align_by_header(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
 def relative_path(path_col, root: str):
     """A file URI from the source metadata as a path relative to ``root``."""
     base = re.sub(r"^file:/*", "/", root.rstrip("/"))
-    decoded = F.regexp_replace(F.url_decode(path_col), "^file:/*", "/")
+    decoded = F.regexp_replace(F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B"))), "^file:/*", "/")
     return F.regexp_replace(decoded, "^" + re.escape(base) + "/", "")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableaudit.plans.ledger import (
+    read_csv_batch,
     catch_up,
     list_landing_files,
     load_ledger,
@@ -231,3 +232,11 @@ def test_quarantine_holds_back_disagreeing_batches(spark, tmp_path, landing):
     assert sorted(r.path for r in kept.collect()) == ["in/ok/csv/s1/userdata1.csv"]
     rows = run_audit(spark, str(tmp_path / "ledger"), kept, root=landing.root).collect()
     assert [r.location for r in rows] == ["in/ok/csv"]
+
+
+def test_files_of_a_few_bytes_are_read(spark, tmp_path):
+    for name, text in (("a", "id\n7"), ("b", "id\n8\n9\n"), ("c", "id,x\n")):
+        (tmp_path / f"{name}1.csv").write_text(text)
+    files = [(str(tmp_path / "a1.csv"), "id", 4), (str(tmp_path / "b1.csv"), "id", 7), (str(tmp_path / "c1.csv"), "id,x", 5)]
+    batch = read_csv_batch(spark, files, columns=["id"])
+    assert sorted(r.id for r in batch.collect()) == [7, 8, 9]

@@ -191,3 +191,8 @@ def test_flatten_with_paths_and_analyze(spark, nested):
     assert picked.columns == ["a__b", "a__c__d_e"]
     rows = analyze(picked, [Completeness("a__b")]).collect()
     assert [(r.instance, r.value) for r in rows] == [("a__b", 0.5)]
+
+
+def test_every_key_gets_a_column(spark):
+    df = spark.range(1001).select(F.create_map(F.concat(F.lit("k"), F.col("id")), F.lit("v")).alias("m"))
+    assert len(expand_map(df, "m").columns) == 1002

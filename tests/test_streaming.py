@@ -93,3 +93,12 @@ def test_header_with_fewer_columns(spark, tmp_path):
     assert metrics[("Completeness", "id")] == (True, 1.0)
     assert metrics[("Completeness", "name")] == (True, 0.5)
     assert metrics[("Completeness", "salary")] == (True, 0.0)
+
+
+def test_rows_that_look_like_headers_count(spark, tmp_path):
+    root, ledger = str(tmp_path / "landing"), str(tmp_path / "ledger")
+    put(root, "c/csv/a+b1.csv", "id,name\n7,Gil\n,name\n8,\n")
+    run(spark, root, ledger, str(tmp_path / "checkpoint"))
+    row = load_ledger(spark, ledger).first()
+    assert {(m.name, m.instance): m.value for m in row.metrics}[("Size", "*")] == 3.0
+    assert [r.path for r in audited_files(load_ledger(spark, ledger)).collect()] == ["c/csv/a+b1.csv"]
