@@ -94,17 +94,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("part").orderBy("extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     followed = whole.select("part", "extra", "doc_id", "text", F.row_number().over(order).alias("row"), F.lead("text", 1, "").over(order).alias("next"), F.length("text").cast("long").alias("n_chars"))
     edited = followed.withColumn("edited", F.expr("concat(left(text, int(n_chars - n_chars div 3)), left(next, int(n_chars div 3)))"))
-    keys = ["part", "row", "extra", "doc_id", "n_chars", "edited_sha256"]
-    both = edited.withColumn("edited_sha256", F.sha2("edited", 256)).select(*keys, F.posexplode(F.array("text", "edited")).alias("form", "text"))
+    # Words carry only their text's place; the rest is joined again later, in the same partition.
+    keys = ["part", "row"]
+    both = edited.select(*keys, F.posexplode(F.array("text", "edited")).alias("form", "text"))
     words = both.select(*keys, "form", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select(*keys, "form", F.xxhash64("word").alias("term"))
     samples = draw_samples(words, [*keys, "form"])
     own, changed = (F.first(F.when(F.col("form") == form, F.col("samples")), ignorenulls=True) for form in (0, 1))
     paired = samples.groupBy(*keys).agg(own.alias("own"), changed.alias("changed"))
     near_next = likeness("own", F.lead("own").over(Window.partitionBy("part").orderBy("row")))
-    return (
-        paired.select("*", likeness("own", "changed").alias("near_edited"), F.coalesce(near_next, F.lit(0.0)).alias("near_next"))
-        .where(~F.col("extra"))
-        .select("doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"), "near_edited", "near_next")
+    compared = paired.select("*", likeness("own", "changed").alias("near_edited"), F.coalesce(near_next, F.lit(0.0)).alias("near_next"))
+    about = edited.where(~F.col("extra")).select(*keys, "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    return about.join(compared, keys).select(
+        "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"), "near_edited", "near_next"
     )
 
 
