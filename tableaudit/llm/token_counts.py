@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, doc_id: str =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _load(definition)
         for batch in batches:
-            counts = [len(tokenizer.encode(t, add_special_tokens=False)) for t in batch["text"]]
+            counts = [len(e) for e in tokenizer.encode_batch_fast(batch["text"].tolist(), add_special_tokens=False)]
             yield pd.DataFrame({"tokenizer": version, "content": batch["content"], "n_tokens": counts})
 
     plain = docs.select(F.col(doc_id).alias("doc_id"), content.alias("text"))
