@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -17,6 +19,10 @@ from tableaudit.llm.frames import map_frames
 from tableaudit.sources import read_table, scratch_path
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
+#: Only here may byte-level tokenizers keep a space apart from the word after it.
+SPACES = re.compile(r"\s\s")
+#: Words whose counts a task remembers.
+_REMEMBERED = 1 << 18
 
 
 def _load(definition: str) -> Tokenizer:
@@ -26,6 +32,38 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def splits_at_spaces(definition: str) -> bool:
+    """Whether this tokenizer begins anew at each single space, so that words can be counted one by one."""
+    parts = json.loads(definition)
+    words = parts["pre_tokenizer"] or {}
+    plain = all(" " not in t["content"] and not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in parts["added_tokens"])
+    return plain and parts["normalizer"] is None and words.get("type") == "ByteLevel" and words["use_regex"] and not words["add_prefix_space"]
+
+
+class TokenCounter:
+    """Counts the tokens of texts; where the tokenizer allows it, each distinct word is encoded once."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.by_word = _load(definition), splits_at_spaces(definition)
+        self.remembered: dict[str, int] = {}
+
+    def _encoded(self, texts: list[str]) -> list[int]:
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        if not self.by_word:
+            return self._encoded(texts)
+        # A word takes the space before it along; the first one has none.
+        split = [[text] if SPACES.search(text) else text.split(" ") for text in texts]
+        if len(self.remembered) > _REMEMBERED:
+            self.remembered = {}
+        new = list(set().union(*(words[1:] for words in split)) - self.remembered.keys())
+        self.remembered.update(zip(new, self._encoded([" " + word for word in new])))
+        firsts = self._encoded([words[0] for words in split])
+        return [first + sum(map(self.remembered.__getitem__, words[1:])) for first, words in zip(firsts, split)]
+
+
 def read_cache(spark: SparkSession, path: str, tokenizer: str) -> DataFrame:
     """``(content, n_tokens)`` stored for one tokenizer version; no rows while nothing is stored."""
     try:
@@ -59,11 +97,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, doc_id: str =
             yield texts.map(normaliser.normalize_str)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _load(definition)
+        counter = TokenCounter(definition)
         for batch in batches:
-            counts = [len(e) for e in tokenizer.encode_batch_fast(batch["text"].tolist(), add_special_tokens=False)]
-            yield pd.DataFrame({"tokenizer": version, "content": batch["content"], "n_tokens": counts})
+            yield pd.DataFrame({"tokenizer": version, "content": batch["content"], "n_tokens": counter.count(batch["text"].tolist())})
 
     plain = docs.select(F.col(doc_id).alias("doc_id"), content.alias("text"))
     key = "text" if _load(definition).normalizer is None else normalised("text")

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -180,3 +181,12 @@ def test_poor_text_is_rejected_and_good_text_kept(spark):
     kept = {r["doc_id"] for r in quality.accepted_documents(docs, docs.where("doc_id < 150")).collect()}
     assert len(kept & set(range(300))) >= 297 and not kept & set(range(1000, 1020)) and {2000, 2001} <= kept
     assert quality.score(docs, docs.limit(0)).where("accepted").count() == docs.count()
+
+
+def test_tokens_counted_word_by_word_equal_those_of_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counter, tokenizer = token_counts.TokenCounter(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    parts = [*" \t\n\x1c\x85\xa0 　​ab1'!é漢", "  ", "'s", "<|endoftext|>"]
+    texts = ["".join(random.Random(seed).choices(parts, k=seed % 13)) for seed in range(5000)]
+    assert counter.by_word
+    assert counter.count(texts) == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
