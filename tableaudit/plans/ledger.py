@@ -520,24 +520,20 @@ def catch_up(
         backlog = discover_backlog(plan, listing, ahead).orderBy("run_index", "location").collect()
         if not backlog:
             break
-        # Every planned batch is read (and its schema inferred) concurrently
-        # up front; each run then only stamps its time and appends.
-        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(backlog)))) as pool:
-            frames = list(
-                pool.map(
-                    lambda w: audit_batch(spark, w, root, columns, amount_column, schema),
-                    backlog,
-                )
-            )
-        by_run: dict[int, list[DataFrame]] = {}
-        for w, frame in zip(backlog, frames):
-            by_run.setdefault(w["run_index"], []).append(frame)
+        by_run: dict[int, list[Row]] = {}
+        for batch in backlog:
+            by_run.setdefault(batch["run_index"], []).append(batch)
         for index in sorted(by_run):
+            # A run's files are opened only once all earlier runs are recorded.
+            with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(by_run[index])))) as pool:
+                frames = list(
+                    pool.map(
+                        lambda w: audit_batch(spark, w, root, columns, amount_column, schema),
+                        by_run[index],
+                    )
+                )
             ts = _next_run_time(ledger, None, after=last)
-            stamped = [
-                f.withColumn("run_timestamp", F.lit(ts).cast("timestamp"))
-                for f in by_run[index]
-            ]
+            stamped = [f.withColumn("run_timestamp", F.lit(ts).cast("timestamp")) for f in frames]
             union_all(stamped).coalesce(1).write.mode("append").parquet(ledger_path)
             last, runs = ts, runs + 1
     after = load_ledger(spark, ledger_path)

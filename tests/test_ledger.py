@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tableaudit.plans.ledger import (
@@ -162,6 +163,16 @@ def test_catch_up_stops_at_gap_and_is_idempotent(spark, tmp_path, landing):
     assert kept.where(F.col("v.constraint_metric").isNull()).count() == 0
 
 
+def test_catch_up_records_runs_before_an_unreadable_batch(spark, tmp_path, landing):
+    for seq in (1, 2):
+        landing.csv("in/x/csv", "s1", seq, HEADER, [f"{seq},N{seq},{seq}"])
+    landing._add("in/x/csv", "in/x/csv/s1/userdata3.csv", 3, "csv", 20, HEADER)  # listed, but gone from storage
+    ledger = str(tmp_path / "ledger")
+    with pytest.raises(AnalysisException):
+        catch_up(spark, ledger, landing.listing(), root=landing.root)
+    assert {r.new_checkpoint for r in load_ledger(spark, ledger).collect()} == {1, 2}
+
+
 def test_listing_from_storage(spark, landing):
     landing.csv("in/z/csv", "s1", 7, HEADER, ["1,A,1"])
     landing.csv("in/z/csv", "s1", 17, HEADER, ["2,B,2"])
