@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("registrations", "landing_files", "audit_ledger", "movies", "reviews", "user_profiles")
+TABLES = ("registrations", "landing_files", "audit_ledger", "movies", "reviews", "user_profiles", "file_versions", "version_rows")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from tableaudit.plans import basics as B
+from tableaudit.plans import deliveries as D
 from tableaudit.plans import landing as L
 from tableaudit.plans import profiles as P
 from tableaudit.plans import storage as S
@@ -55,6 +56,8 @@ ADDED = [
     (L.batch_profile_comparison, L.BATCH_COMPARISON_SQL),
     (L.duplicate_rows_by_location, L.DUPLICATE_ROWS_SQL),
     (L.profile_by_sender, L.SENDER_COMPLETENESS_SQL),
+    (D.resent_files, D.RESENT_FILES_SQL),
+    (D.reference_integrity_job, D.REFERENCE_INTEGRITY_SQL),
 ]
 
 
