@@ -8,7 +8,8 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` reading
 * ``basics``   -- projections, filters, sorts, SQL views, key-value records;
 * ``storage``  -- Parquet, Avro and JSON round trips;
 * ``ledger``   -- the incremental file audit and its Parquet ledger;
-* ``landing``  -- reports over the file listing, landed rows and the ledger.
+* ``landing``  -- reports over the file listing, landed rows and the ledger;
+* ``deliveries`` -- files sent twice, keys without a match.
 
 Reference SQL stating what a job returns sits beside it as a constant.
 """
