@@ -14,12 +14,15 @@ from tableaudit.llm.pieces import default_model, with_pieces
 from tableaudit.llm.quality import accepted_documents, trusted_documents
 from tableaudit.llm.repeats import without_repeats
 from tableaudit.llm.simhash import keep_one_per_group
+from tableaudit.llm.toxicity import toxic_documents, toxic_words, without_words
 from tableaudit.sources import materialize, read_table
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    return accepted_documents(docs, trusted_documents(spark, sf_dir))
+    """Documents that read like trusted text of their language and have no word that marks toxic text."""
+    trusted = trusted_documents(spark, sf_dir)
+    words = toxic_words(docs, toxic_documents(spark, sf_dir), trusted)
+    return without_words(accepted_documents(docs, trusted), words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

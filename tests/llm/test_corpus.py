@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tableaudit.llm import decontaminate, html_text, language_id, pieces, quality, repeats, simhash, token_counts, url_filter, weighted_sampling
 from tableaudit.sources import scratch_path
 
@@ -190,3 +191,17 @@ def test_tokens_counted_word_by_word_equal_those_of_whole_texts():
     texts = ["".join(random.Random(seed).choices(parts, k=seed % 13)) for seed in range(5000)]
     assert counter.by_word
     assert counter.count(texts) == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
+def test_a_single_insult_in_fluent_text_is_enough(spark, tmp_path):
+    # Made-up texts: "zounds" and a pair of Chinese characters stand for insults.
+    def text(i: int) -> str:
+        words = prose(i, 200).split()
+        return " ".join([*words[:90], ("Zounds!", "他是笨蛋吗")[i % 2], *words[90:]]) if i >= 1000 else " ".join(words)
+
+    rows = [(i, text(i), "xx") for i in [*range(300), *range(1000, 1080)]] + [(None, text(1080), "xx"), (None, text(300), "xx")]
+    labels = [(i, 1, 0) for i in range(200)] + [(i, 1, 1) for i in range(1000, 1040)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [r["doc_id"] for r in corpus_pipeline.drop_poor_text(spark, docs, str(tmp_path)).collect()]
+    assert kept.count(None) == 1 and len(kept) >= 298 and not set(kept) & set(range(1000, 1080))
