@@ -140,13 +140,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the document of smallest id left of each near-duplicate group.
+    """``docs`` with one row left of each near-duplicate group: that of smallest id, or any if none has an id.
 
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by a number of their own, so a document that comes
+    twice under one id, or without an id, leaves one row too.
     """
-    groups = near_duplicate_groups(docs, **options)
-    extra = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti")
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = materialize(near_duplicate_groups(numbered, doc_id="_row", **options).select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("_row")
+    return numbered.join(groups.join(kept, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -205,3 +206,11 @@ def test_a_single_insult_in_fluent_text_is_enough(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = [r["doc_id"] for r in corpus_pipeline.drop_poor_text(spark, docs, str(tmp_path)).collect()]
     assert kept.count(None) == 1 and len(kept) >= 298 and not set(kept) & set(range(1000, 1080))
+
+
+def test_one_row_is_left_of_repeated_and_idless_documents(spark):
+    twice, idless, alone = prose(1, 120), prose(2, 120), prose(3, 120)
+    rows = [(5, twice), (5, twice), (4, alone), (None, idless), (None, idless), (9, idless + " "), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    left = repeats.without_repeats(simhash.keep_one_per_group(docs, shingle_words=3, distance=2)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left) == [(0, ""), (4, alone), (5, twice), (9, idless + " ")]
