@@ -214,3 +214,15 @@ def test_one_row_is_left_of_repeated_and_idless_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
     left = repeats.without_repeats(simhash.keep_one_per_group(docs, shingle_words=3, distance=2)).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in left) == [(0, ""), (4, alone), (5, twice), (9, idless + " ")]
+
+
+@pytest.mark.parametrize("bits", [22, 6])
+def test_every_ngram_counts_with_its_own_probability(spark, monkeypatch, bits):
+    monkeypatch.setattr(quality, "TABLE_BITS", bits)
+    rows = [(i, prose(i, 60, "abcdefghijklmnop漢字😀"), "xx") for i in range(40)] + [(None, prose(3, 60), None), (7, None, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    counts = quality.count_ngrams(docs.select("doc_id", "text"), np.arange(0, 40, 2))
+    known = quality.probabilities(counts).selectExpr("gram", "seen", "-log2(p) AS bits").cache()
+    each = {r["gram"]: r["bits"] for r in known.collect()}
+    wanted = sorted(sum(each[g] for g in quality.ngrams(t).tolist()) if t else 0.0 for _, t, _ in rows)
+    assert sorted(r["bits"] for r in quality.surprise(docs, known, np.empty(0, np.int64)).collect()) == pytest.approx(wanted, rel=1e-5)
