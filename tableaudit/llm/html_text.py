@@ -21,8 +21,10 @@ from tableaudit.llm.frames import map_frames
 from tableaudit.llm.url_filter import with_host_and_path
 from tableaudit.sources import materialize, read_table
 
-#: A subtree is template if it stands in this many different articles of its host, and in this share of them.
+#: A subtree is template if it stands in this many different articles of its host, and in this share of them ...
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.2
+#: ... or in this many, however large the host: a section's template may be on few of its pages.
+SURELY_TEMPLATE = 50
 
 #: Elements without article text.
 DROPPED = set("head nav header footer aside form button select menu dialog iframe object svg audio video canvas".split())
@@ -144,7 +146,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     elements = parsed.select("row", "host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
     articles = parsed.groupBy("host").agg(F.approx_count_distinct("article").alias("articles"))
     counted = elements.groupBy("host", "element").agg(F.approx_count_distinct("article").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    template = counted.join(articles, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("articles")).select("host", "element")
+    template = counted.join(articles, "host").where(F.col("n") >= F.least(F.lit(SURELY_TEMPLATE), TEMPLATE_SHARE * F.col("articles"))).select("host", "element")
     gone = elements.join(template, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("gone"))
     own = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], "gone"), F.lit(False)))
     text = F.array_join(F.transform(own, lambda block: block["text"]), "\n")

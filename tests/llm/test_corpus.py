@@ -226,3 +226,9 @@ def test_every_ngram_counts_with_its_own_probability(spark, monkeypatch, bits):
     each = {r["gram"]: r["bits"] for r in known.collect()}
     wanted = sorted(sum(each[g] for g in quality.ngrams(t).tolist()) if t else 0.0 for _, t, _ in rows)
     assert sorted(r["bits"] for r in quality.surprise(docs, known, np.empty(0, np.int64)).collect()) == pytest.approx(wanted, rel=1e-5)
+
+
+def test_template_of_single_sections_goes(spark):
+    rows = [(i, "http://large.example/", f'<article><p>Story {i}</p><div class="x"><p>More of section {i % 6}</p></div></article>') for i in range(360)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Story {i}" for i in range(360)}
