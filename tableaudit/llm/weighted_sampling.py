@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tableaudit.sources import read_table
 
-#: The vocabulary is dealt into classes by hash, and each class fills its own
-#: samples; a word so costs PER_CLASS evaluations, not one for every sample.
-CLASSES, PER_CLASS = 8, 8
+#: Samples of a fingerprint; each is drawn from all words of the text.
+SAMPLES = 64
 
 
 def _unit(bits: str, shift: int, width: int) -> str:
@@ -40,29 +39,21 @@ def sample_key(number: int) -> Column:
 
 
 def draw_samples(words: DataFrame, keys: list[str]) -> DataFrame:
-    """``(*keys, samples)`` from ``words(*keys, term)``, a row per word of a text: ``CLASSES * PER_CLASS`` samples of 16 bits.
-
-    A class of words that the text has none of leaves its samples NULL.
-    """
+    """``(*keys, samples)`` from ``words(*keys, term)``, a row per word of a text: ``SAMPLES`` samples of 16 bits."""
     counted = words.groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
-    hashed = counted.withColumns({f"z{i}": F.expr(f"xxhash64(term ^ {i * 7919 + 1})") for i in range(PER_CLASS)})
-    drawn = hashed.groupBy(*keys, F.col("term").bitwiseAND(CLASSES - 1).alias("class")).agg(*(F.min(sample_key(i)).alias(f"s{i}") for i in range(PER_CLASS)))
-    own = F.struct("class", F.array(*(F.col(f"s{i}").bitwiseAND(65535).cast("int") for i in range(PER_CLASS))))
-    by_class = drawn.groupBy(*keys).agg(F.map_from_entries(F.collect_list(own)).alias("by_class"))
-    none = F.array(*[F.lit(None).cast("int")] * PER_CLASS)
-    samples = F.flatten(F.array(*(F.coalesce(F.try_element_at("by_class", F.lit(i).cast("long")), none) for i in range(CLASSES))))
-    return by_class.select(*keys, samples.alias("samples"))
+    hashed = counted.withColumns({f"z{i}": F.expr(f"xxhash64(term ^ {i * 7919 + 1})") for i in range(SAMPLES)})
+    drawn = hashed.groupBy(*keys).agg(*(F.min(sample_key(i)).alias(f"s{i}") for i in range(SAMPLES)))
+    return drawn.select(*keys, F.array(*(F.col(f"s{i}").bitwiseAND(65535).cast("int") for i in range(SAMPLES))).alias("samples"))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """The share of samples that agree, of those that either text has."""
-    same = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y)))
-    return F.size(F.filter(same, lambda s: s)) / F.size(F.filter(same, lambda s: s.isNotNull()))
+    """The share of samples that agree."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda s: s)) / SAMPLES
 
 
 def as_text(samples: Column | str) -> Column:
-    """Samples as a string of four hexadecimal digits each, dashes for missing ones."""
-    return F.array_join(F.transform(samples, lambda s: F.coalesce(F.lower(F.lpad(F.hex(s), 4, "0")), F.lit("----"))), "")
+    """Samples as a string of four hexadecimal digits each."""
+    return F.array_join(F.transform(samples, lambda s: F.lower(F.lpad(F.hex(s), 4, "0"))), "")
 
 
 def in_ranges(docs: DataFrame) -> DataFrame:

@@ -228,6 +228,13 @@ def test_every_ngram_counts_with_its_own_probability(spark, monkeypatch, bits):
     assert sorted(r["bits"] for r in quality.surprise(docs, known, np.empty(0, np.int64)).collect()) == pytest.approx(wanted, rel=1e-5)
 
 
+def test_samples_follow_the_weight_of_single_words(spark):
+    # One word carries most of the weight: 30 times here, 60 times there, beside 20 words of each text's own.
+    texts = [" ".join(["heavy"] * (30 if i % 2 else 60) + [f"own{i}x{j}" for j in range(20)]) for i in range(200)]
+    rows = weighted_sampling.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id > 0").collect()
+    assert abs(np.mean([r["near_next"] for r in rows]) - 30 / 100) < 0.05
+
+
 def test_template_of_single_sections_goes(spark):
     rows = [(i, "http://large.example/", f'<article><p>Story {i}</p><div class="x"><p>More of section {i % 6}</p></div></article>') for i in range(360)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
