@@ -194,7 +194,7 @@ def audit_folder(spark: SparkSession, root: str, ledger_path: str, columns: Sequ
     return FileAudit(_append(spark, ledger_path, batch_records(counted, columns, amount_column, L.now_utc())), unreadable)
 
 
-def _paths_to_read(files: DataFrame) -> dict[str, list[str]]:
+def paths_to_read(files: DataFrame) -> dict[str, list[str]]:
     """The names of the files to read by format; Spark needs them on the driver to read chosen files."""
     chosen: dict[str, list[str]] = {}
     for row in files.select("datatype", "path").collect():
@@ -219,7 +219,7 @@ def audit_next_batches(spark: SparkSession, ledger_path: str, listing: DataFrame
     plan = L.plan_next(L.bootstrap_ledger(ledger, listing), now, order=("new_checkpoint", "run_timestamp"))
     plan = plan.where(F.col("datatype").isin(list(datatypes))).select("location", F.col("new_checkpoint").alias("seq"))
     files = materialize(_listed(listing).join(plan, ["location", "seq"]), "next-files")
-    counted, unreadable = count_files(spark, root, files, columns, amount_column, _paths_to_read(files))
+    counted, unreadable = count_files(spark, root, files, columns, amount_column, paths_to_read(files))
     return FileAudit(_append(spark, ledger_path, batch_records(counted, columns, amount_column, now)), unreadable)
 
 
@@ -243,7 +243,7 @@ def audit_until_drift(spark: SparkSession, ledger_path: str, quarantine_path: st
     due = following.join(stops, "location", "left").where("stop is null or seq < stop").select("location", "seq", "files")
     due = materialize(due, "due-batches")
     wanted = files.join(due.select("location", "seq"), ["location", "seq"])
-    paths = _paths_to_read(wanted)
+    paths = paths_to_read(wanted)
     if not paths:
         return FileAudit(L.empty_ledger(spark), spark.createDataFrame([], "path string, reason string"))
 

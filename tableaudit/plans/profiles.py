@@ -37,6 +37,14 @@ def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registrations")
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` that tells ``tier`` from ``Tier``, so that tables with both can be written to files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every struct leaf of the profiles as a top-level column."""
     return flatten(_profiles(spark, data_dir))
@@ -53,16 +61,16 @@ def map_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributes map expanded into one column per chosen key."""
-    profiles = _profiles(spark, data_dir)
+    """The attributes map expanded into one column per chosen key, in a case-sensitive session."""
+    profiles = _profiles(case_sensitive(spark), data_dir)
     return profiles.select(
         "user_id", "updated_at", *map_key_columns("attributes", CHOSEN_KEYS)
     )
 
 
 def flatten_and_expand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all structs, then one column per attribute key found."""
-    flat = flatten(_profiles(spark, data_dir))
+    """Flatten all structs, then one column per attribute key found, in a case-sensitive session."""
+    flat = flatten(_profiles(case_sensitive(spark), data_dir))
     return expand_map(flat, "attributes")
 
 
