@@ -39,11 +39,18 @@ def sample_key(number: int) -> Column:
 
 
 def draw_samples(words: DataFrame, keys: list[str]) -> DataFrame:
-    """``(*keys, samples)`` from ``words(*keys, term)``, a row per word of a text: ``SAMPLES`` samples of 16 bits."""
-    counted = words.groupBy(*keys, "term").agg(F.log(F.count("*").cast("double")).alias("log_weight"))
-    hashed = counted.withColumns({f"z{i}": F.expr(f"xxhash64(term ^ {i * 7919 + 1})") for i in range(SAMPLES)})
-    drawn = hashed.groupBy(*keys).agg(*(F.min(sample_key(i)).alias(f"s{i}") for i in range(SAMPLES)))
-    return drawn.select(*keys, F.array(*(F.col(f"s{i}").bitwiseAND(65535).cast("int") for i in range(SAMPLES))).alias("samples"))
+    """``(*keys, own, changed)`` from ``words(*keys, form, term)``, a row per word of a text (form 0) or of its edited form (1).
+
+    Each has ``SAMPLES`` samples of 16 bits.  Most words are as frequent in
+    both forms; their keys are computed once for the two.
+    """
+    counted = words.groupBy(*keys, "term").agg(*(F.count_if(F.col("form") == form).alias(f"n{form}") for form in (0, 1)))
+    forms = F.expr("if(n0 = n1, array(struct(n0 as n, 2 as form)), filter(array(struct(n0 as n, 0 as form), struct(n1 as n, 1 as form)), f -> f.n > 0))")
+    weighted = counted.select(*keys, "term", F.inline(forms)).withColumn("log_weight", F.log(F.col("n").cast("double")))
+    hashed = weighted.withColumns({f"z{i}": F.expr(f"xxhash64(term ^ {i * 7919 + 1})") for i in range(SAMPLES)})
+    drawn = hashed.groupBy(*keys, "form").agg(*(F.min(sample_key(i)).alias(f"s{i}") for i in range(SAMPLES)))
+    least = lambda other, i: F.min(F.when(F.col("form") != other, F.col(f"s{i}"))).bitwiseAND(65535).cast("int")
+    return drawn.groupBy(*keys).agg(*(F.array(*(least(other, i) for i in range(SAMPLES))).alias(name) for name, other in (("own", 1), ("changed", 0))))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
@@ -69,7 +76,8 @@ def in_ranges(docs: DataFrame) -> DataFrame:
     parted = docs.withColumn("part", F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(above))
     firsts = sorted((row["part"], row["first"]) for row in parted.groupBy("part").agg(F.max("doc_id").alias("first")).collect())
     moved = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
-    extra = docs.join(docs.sparkSession.createDataFrame(moved, "doc_id long, part int"), "doc_id")
+    # One row for each part: small by construction, though Spark can't know it.
+    extra = docs.join(F.broadcast(docs.sparkSession.createDataFrame(moved, "doc_id long, part int")), "doc_id")
     return parted.withColumn("extra", F.lit(False)).unionByName(extra.withColumn("extra", F.lit(True)))
 
 
@@ -89,9 +97,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     keys = ["part", "row"]
     both = edited.select(*keys, F.posexplode(F.array("text", "edited")).alias("form", "text"))
     words = both.select(*keys, "form", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select(*keys, "form", F.xxhash64("word").alias("term"))
-    samples = draw_samples(words, [*keys, "form"])
-    own, changed = (F.first(F.when(F.col("form") == form, F.col("samples")), ignorenulls=True) for form in (0, 1))
-    paired = samples.groupBy(*keys).agg(own.alias("own"), changed.alias("changed"))
+    paired = draw_samples(words, keys)
     near_next = likeness("own", F.lead("own").over(Window.partitionBy("part").orderBy("row")))
     compared = paired.select("*", likeness("own", "changed").alias("near_edited"), F.coalesce(near_next, F.lit(0.0)).alias("near_next"))
     about = edited.where(~F.col("extra")).select(*keys, "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
