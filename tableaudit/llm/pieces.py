@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +25,23 @@ from tableaudit.sources.tables import read_table
 SPACE = "▁"
 #: A word takes its leading spaces along; pieces never reach from one word into the next.
 WORD = re.compile(r" *[^ ]+| +")
-#: What each piece costs where the model only ranks its merges.
-RANKED_PIECE = 1e7
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Texts encoded at a time, characters searched at a time, and words remembered by a task.
-_TEXTS, _BLOCK, _REMEMBERED = 128, 1 << 16, 1 << 18
+#: Bytes of text encoded at a time, characters searched at a time, and words remembered by a task with their greatest length.
+_BYTES, _BLOCK, _REMEMBERED, _SHORT = 1 << 21, 1 << 16, 1 << 16, 32
+#: Pairs of pieces whose border was judged, by hash; a newer pair takes an older one's place.
+_PAIRS = 1 << 20
 
 
 class Pieces:
     """The vocabulary of a SentencePiece model, ready for vectorised lookup.
 
     Segmentation maximises the sum of the model's piece scores.  Where those are
-    merge ranks (whole numbers) and not log-likelihoods, the fewest pieces win
-    and ranks decide between equals.  A character
-    without a piece, and a literal ``▁``, become byte pieces, so that decoding
-    restores every text exactly.
+    merge ranks (whole numbers) and not log-likelihoods, the pieces are those
+    that merging the best-ranked neighbours first would leave, as the model's
+    own library does: then a piece may follow another only if no merge would
+    ever cross the border between them, and just one way meets that everywhere.
+    A character without a piece, and a literal ``▁``, become byte pieces, so that
+    decoding restores every text exactly.
     """
 
     def __init__(self, model_file: str):
@@ -49,19 +52,26 @@ class Pieces:
         for byte, i in enumerate(self.byte_ids):
             self.raw[i] = bytes([byte])
         plain = {p.replace(SPACE, " "): i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) for p in [model.id_to_piece(i)]}
-        known = {piece[:n]: -1 for piece in plain for n in range(1, len(piece) + 1)} | plain
-        keys = np.array([self._hash(p) for p in known], np.uint64)
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.ids = np.array(list(known.values()), np.int32)[order]
-        scores = np.array([model.get_score(i) if i >= 0 else -np.inf for i in known.values()])
-        if (np.floor(scores[np.isfinite(scores)]) == scores[np.isfinite(scores)]).all():
-            scores = np.maximum(scores, -1e6) - RANKED_PIECE
-        self.scores = np.where(self.ids >= 0, scores[order], -np.inf)
-        self.longest = max(map(len, plain))
-        self.unknown = float(scores[np.isfinite(scores)].min()) * 100
+        # Piece 0 is never plain, so 0 stands for the beginnings of pieces.
+        self.keys, self.ids = self._table({piece[:n]: 0 for piece in plain for n in range(1, len(piece) + 1)} | plain)
+        self.whole_keys, self.whole_ids = self._table(plain)
+        scores = np.full(len(ids), -np.inf)
+        scores[list(plain.values())] = [model.get_score(i) for i in plain.values()]
+        finite = scores[np.isfinite(scores)]
+        self.scores, self.longest = scores, max(map(len, plain))
+        self.unknown = float(finite.min()) * 100
+        self.ranked = bool((np.floor(finite) == finite).all())
+        if self.ranked:
+            self._rank(plain)
+            self.judged, self.verdicts = np.full(_PAIRS, -1), np.zeros(_PAIRS, bool)
         self.remembered: dict[str, np.ndarray] = {}
 
+    @classmethod
+    def _table(cls, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array([cls._hash(p) for p in known], np.uint64)
+        order = np.argsort(keys)
+        return keys[order], np.array(list(known.values()), np.int32)[order]
+
     @staticmethod
     def _hash(piece: str) -> int:
         value = 0
@@ -69,64 +79,152 @@ class Pieces:
             value = (value * int(_BASE) + ord(char) + 1) % 2**64
         return value
 
-    def _edges(self, chars: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score and id of the piece of each length (first axis) that starts at each place (second axis)."""
-        scores = np.full((self.longest + 1, len(chars)), -np.inf)
+    def _rank(self, plain: dict[str, int]) -> None:
+        """What ``_follows`` needs of each piece: when it is merged, from which halves, its hash and the hash's shift."""
+        size = len(self.scores)
+        self.merged = np.where(np.isfinite(self.scores), -self.scores, 0.0)
+        self.left, self.right = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        self.hashes, self.shifts = np.zeros(size, np.uint64), np.ones(size, np.uint64)
+        for piece, i in plain.items():
+            self.hashes[i], self.shifts[i] = self._hash(piece), pow(int(_BASE), len(piece), 2**64)
+            if len(piece) == 1:
+                self.merged[i] = -1.0
+                continue
+            parts = list(piece)
+            while len(parts) > 2:
+                joined = [plain.get(a + b) for a, b in zip(parts, parts[1:])]
+                best = min((self.merged[j], at) for at, j in enumerate(joined) if j is not None and j != i) if any(j is not None and j != i for j in joined) else None
+                if best is None:
+                    break
+                parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+            halves = [plain.get(part, 0) for part in parts]
+            if len(parts) == 2 and all(halves):
+                self.left[i], self.right[i] = halves
+            else:
+                self.scores[i] = -np.inf  # merging never makes this piece
+
+    def _joined(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """When ``a`` and ``b`` side by side would merge; never if no piece is made of both."""
+        keys = self.hashes[a] * self.shifts[b] + self.hashes[b]
+        found = np.minimum(np.searchsorted(self.whole_keys, keys), len(self.whole_keys) - 1)
+        return np.where(self.whole_keys[found] == keys, self.merged[self.whole_ids[found]], np.inf)
+
+    def _follows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether merging leaves the border between pieces ``a`` and ``b`` alone.
+
+        Merges are taken back one by one, the latest first.  Whatever two
+        pieces then meet at the border must not have merged before that.
+        """
+        fine = np.ones(len(a), bool)
+        places, until, first = np.arange(len(a)), np.full(len(a), np.inf), np.zeros(len(a), bool)
+        while len(places):
+            met = self._joined(a, b)
+            # Of equal merges the left one comes first; ``first`` says that the one across the border is that.
+            crossed = (met < until) | (met == until) & first & np.isfinite(met)
+            fine[places[crossed]] = False
+            late_a, late_b = self.merged[a], self.merged[b]
+            on = ~crossed & (np.maximum(late_a, late_b) >= 0)
+            places, a, b, late_a, late_b = places[on], a[on], b[on], late_a[on], late_b[on]
+            first = late_b >= late_a
+            until = np.maximum(late_a, late_b)
+            a, b = np.where(first, a, self.right[a]), np.where(first, self.left[b], b)
+        return fine
+
+    def _may_follow(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """``_follows`` for pairs of which most have been seen before."""
+        pairs = a.astype(np.int64) * len(self.scores) + b
+        at = (pairs * 0x9E3779B97F4A7C1 >> 20) & (_PAIRS - 1)
+        fine = self.verdicts[at]
+        new = np.flatnonzero(self.judged[at] != pairs)
+        if len(new):
+            pairs, first, again = np.unique(pairs[new], return_index=True, return_inverse=True)
+            fresh = new[first]
+            verdicts = self._follows(a[fresh], b[fresh])
+            fine[new] = verdicts[again]
+            # Two new pairs may share a place, so keys and verdicts are stored for the same one.
+            places, last = np.unique(at[fresh], return_index=True)
+            self.judged[places], self.verdicts[places] = pairs[last], verdicts[last]
+        return fine
+
+    def _edges(self, chars: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The piece of each length (first axis) that starts at each place (second axis), 0 if none, below 0 for bytes."""
         ids = np.zeros((self.longest + 1, len(chars)), np.int32)
-        scores[1], ids[1] = self.unknown, -1 - chars.astype(np.int64)
+        ids[1] = -1 - chars.astype(np.int64)
         places, hashes = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
         for length in range(1, self.longest + 1):
             hashes = hashes * _BASE + chars[places + length - 1] + np.uint64(1)
             found = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
             on = self.keys[found] == hashes
             places, hashes, found = places[on], hashes[on], found[on]
-            piece = self.ids[found] >= 0
-            scores[length, places[piece]], ids[length, places[piece]] = self.scores[found[piece]], self.ids[found[piece]]
+            piece = self.ids[found] > 0
+            ids[length, places[piece]] = self.ids[found[piece]]
             more = rest[places] > length
             places, hashes = places[more], hashes[more]
-        return scores, ids
+            if not len(places):
+                break
+        return ids
 
     def _search(self, words: list[str]) -> list[np.ndarray]:
         """The ids of words of equal length."""
         size, count = len(words[0]), len(words)
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        scores, ids = (edges.reshape(-1, count, size) for edges in self._edges(chars, np.tile(np.arange(size, 0, -1), count)))
-        best = np.zeros((size + 1, count))
-        back = np.zeros((size + 1, count), np.int64)
+        ids = self._edges(chars, np.tile(np.arange(size, 0, -1), count)).reshape(-1, count, size)
+        every = np.arange(count)
+        best, back = np.zeros((size + 1, count)), np.zeros((size + 1, count), np.int32)
+        last = np.zeros((size + 1, count), np.int32)
         for end in range(1, size + 1):
             lengths = np.arange(1, min(self.longest, end) + 1)
-            ways = best[end - lengths] + scores[lengths, :, end - lengths]
+            pieces = ids[lengths, :, end - lengths]
+            length, word = np.nonzero(pieces)
+            piece, start = pieces[length, word], end - 1 - length
+            gain = np.where(piece > 0, self.scores[piece], self.unknown)
+            if self.ranked:
+                before = last[start, word]
+                both = np.flatnonzero((piece > 0) & (before > 0) & np.isfinite(gain))
+                gain = np.where(np.isfinite(gain), 0.0, gain)
+                gain[both[~self._may_follow(before[both], piece[both])]] = -np.inf
+            ways = np.full(pieces.shape, -np.inf)
+            ways[length, word] = best[start, word] + gain
             choice = ways.argmax(axis=0)
-            best[end], back[end] = ways[choice, np.arange(count)], choice + 1
-        at, every, steps = np.full(count, size), np.arange(count), []
+            best[end], back[end], last[end] = ways[choice, every], choice + 1, pieces[choice, every]
+        at, steps = np.full(count, size), []
         while at.any():
-            length = back[at, every]
-            steps.append(np.where(at > 0, ids[length, every, at - length], 0))
-            at = at - length
+            steps.append(np.where(at > 0, last[at, every], 0))
+            at = at - back[at, every]
         steps = np.array(steps[::-1], np.int32).T
         rows = [row[-n:] for row, n in zip(steps, np.count_nonzero(steps, axis=1).tolist())]
-        return rows if steps.min() >= 0 else [self._bytes(row) for row in rows]
+        for i in np.flatnonzero((steps < 0).any(axis=1)).tolist():
+            rows[i] = self._bytes(rows[i])
+        return rows
 
     def _bytes(self, ids: np.ndarray) -> np.ndarray:
         return np.array([j for i in ids.tolist() for j in ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-1 - i).encode()])], np.int32)
 
-    def learn(self, words: set[str]) -> None:
-        """Segment the words that are not remembered yet."""
-        new = sorted((w for w in words if w not in self.remembered), key=len)
-        sizes = np.array([len(w) for w in new])
-        for group in np.split(np.arange(len(new)), np.flatnonzero(np.diff(sizes)) + 1) if new else ():
-            for first in range(0, len(group), step := max(1, _BLOCK // len(new[group[0]]))):
-                part = [new[i] for i in group[first : first + step]]
-                self.remembered.update(zip(part, self._search(part)))
+    def segment(self, words: set[str]) -> dict[str, np.ndarray]:
+        """The ids of each word."""
+        ordered = sorted(words, key=len)
+        found: dict[str, np.ndarray] = {}
+        sizes = np.array([len(w) for w in ordered])
+        for group in np.split(np.arange(len(ordered)), np.flatnonzero(np.diff(sizes)) + 1) if ordered else ():
+            for first in range(0, len(group), step := max(1, _BLOCK // len(ordered[group[0]]))):
+                part = [ordered[i] for i in group[first : first + step]]
+                found.update(zip(part, self._search(part)))
+        return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of each text; none for None, an empty list for an empty text."""
         split = [WORD.findall(" " + t) if t else [] for t in texts]
         if len(self.remembered) > _REMEMBERED:
             self.remembered = {}
-        self.learn(set().union(*split))
+        new = self.segment(set().union(*split) - self.remembered.keys())
+        self.remembered.update(new)
         get = self.remembered.__getitem__
-        return [None if t is None else np.concatenate([np.empty(0, np.int32), *map(get, words)]) for t, words in zip(texts, split)]
+        encoded = [None if t is None else np.concatenate([np.empty(0, np.int32), *map(get, words)]) for t, words in zip(texts, split)]
+        # Long words seldom come back, and a text without spaces is one word.
+        for word in new:
+            if len(word) > _SHORT:
+                del self.remembered[word]
+        return encoded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that gave ``ids``."""
@@ -143,8 +241,10 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, _TEXTS):
-                part = batch.slice(first, _TEXTS)
+            before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()) // _BYTES
+            starts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+            for first, last in zip(starts, starts[1:]):
+                part = batch.slice(first, last - first)
                 ids = pieces.encode(part.column(text).to_pylist())
                 lists = pa.array(ids, pa.list_(pa.int32()))
                 decoded = pa.array([None if i is None else pieces.decode(i) for i in ids], pa.string())

@@ -9,12 +9,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -112,15 +114,24 @@ def test_pieces_restore_every_text(docs, texts):
     assert coded[0]["piece_ids"] is None and coded[1]["piece_ids"] == []
 
 
-def test_segmentation_is_the_best_one():
+def test_ids_are_those_of_the_models_own_library(texts):
+    library = SentencePieceProcessor(model_file=pieces.default_model())
     model = pieces.Pieces(pieces.default_model())
-    known = {raw.decode(): float(s) for raw, s in ((model.raw[i], s) for i, s in zip(model.ids, model.scores) if i >= 0)}
+    rng = random.Random(8)
+    words = {"".join(rng.choices(letters, k=rng.randint(1, 20))) for letters in ("aaab", "etaoinshr", "abcdefghijklmnopqrstuvwxyz'-.", "中文字日本", "é😀ñ0123") for _ in range(1500)}
+    samples = [*sorted(words), *(t for t in texts if t and "▁" not in t), "two  spaces   here ", "\tline\nbreaks\n\n"]
+    assert [ids.tolist() for ids in model.encode(samples)] == library.encode(samples)
+
+
+def test_segmentation_of_scored_pieces_is_the_best_one():
+    model = pieces.Pieces(pieces.default_model())
+    model.ranked = False
+    known = {model.raw[i].decode(): float(score) for i, score in enumerate(model.scores) if np.isfinite(score)}
     for word in (" the", " hereabouts", " antidisestablish", "xylophonic", " a"):
         best = [0.0] + [-np.inf] * len(word)
         for end in range(1, len(word) + 1):
             best[end] = max(best[start] + known.get(word[start:end], -np.inf) for start in range(end))
-        model.learn({word})
-        assert sum(known[model.raw[i].decode()] for i in model.remembered[word]) == best[-1]
+        assert sum(known[model.raw[i].decode()] for i in model.segment({word})[word]) == best[-1]
 
 
 def test_token_counts_use_and_extend_the_cache(spark, docs, texts):
@@ -160,12 +171,26 @@ def test_article_text_without_template(spark):
 
 
 def test_samples_agree_as_often_as_words_do(spark):
-    base = [prose(i, 300, "abc") for i in range(60)]
-    rows = weighted_sampling.fingerprints(spark.createDataFrame([(i, t) for i, t in enumerate([*base, base[0], None, ""])], "doc_id long, text string")).orderBy("doc_id").collect()
-    counts = [Counter(t.split()) for t in base]
-    exact = [sum((counts[i] & counts[i - 1]).values()) / sum((counts[i] | counts[i - 1]).values()) for i in range(1, 60)]
-    assert abs(np.mean(exact) - np.mean([r["near_next"] for r in rows[1:60]])) < 0.03
-    assert rows[60]["fingerprint"] == rows[0]["fingerprint"] and rows[62]["near_next"] == 1.0
+    # Each pair has words of its own, so that the errors of pairs don't add up.
+    pairs = [[" ".join(f"{w}{p}" for w in prose(i, 300, "abc").split()) for i in (2 * p, 2 * p + 1)] for p in range(100)]
+    texts = [t for pair in pairs for t in pair] + [pairs[0][0], None, ""]
+    rows = weighted_sampling.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    counts = [Counter(t.split()) for t in texts[:200]]
+    exact = [sum((counts[i] & counts[i - 1]).values()) / sum((counts[i] | counts[i - 1]).values()) for i in range(1, 200, 2)]
+    assert abs(np.mean(exact) - np.mean([r["near_next"] for r in rows[1:200:2]])) < 0.03
+    assert rows[200]["fingerprint"] == rows[0]["fingerprint"] and rows[202]["near_next"] == 1.0
+
+
+def test_edited_texts_take_the_beginning_of_the_next_document(spark):
+    texts = [None, "abc", "😀é" * 10, "x" * 7, "", prose(5, 400), "a b"]
+    found = {r["doc_id"]: r for r in weighted_sampling.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(text or "" for text in texts):
+        third, following = len(text) // 3, texts[i - 1] or ""
+        edited = text[: len(text) - third] + following[:third]
+        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and found[i]["n_chars"] == len(text)
+        words = [Counter(t.lower().split() or [""]) for t in (text, edited)]
+        if words[0] == words[1] and text.strip() == text:
+            assert found[i]["near_edited"] == 1.0
 
 
 def test_held_out_languages(spark):
@@ -239,3 +264,37 @@ def test_template_of_single_sections_goes(spark):
     rows = [(i, "http://large.example/", f'<article><p>Story {i}</p><div class="x"><p>More of section {i % 6}</p></div></article>') for i in range(360)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r["text"] for r in found} == {f"Story {i}" for i in range(360)}
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<nav>Menu</nav><main class="content no-sidebar"><p>The story</p></main><footer>Foot</footer>',
+        '<article class="post comment-open"><p>The story</p><div class="comments">First!</div></article>',
+        '<article><div class="social-science"><p>The story</p></div><div class="social-links">Share</div></article>',
+        '<div id="page" class="with-search"><p>The story</p></div><div class="search-box">Find</div>',
+        '<div class="widget"><article><p>The story</p></article></div><p>Foot</p>',
+        '<form id="page"><div class="menu">Menu</div><p>The story</p></form>',
+        '<main><p>The story</p></main><div id="comments"><article class="comment">First!</article></div>',
+    ],
+)
+def test_articles_in_elements_with_telling_names_stay(spark, page):
+    pages = spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string")
+    assert [r["text"] for r in html_text.extract_text(pages).collect()] == ["The story"]
+
+
+def test_deeply_nested_pages_take_time_in_line_with_their_size():
+    start = time.monotonic()
+    for page in ("<div>x" * 20_000, "<b>" * 20_000 + "<div>x</i>" * 20_000, "<div>x" * 20_000 + "</p></div>" * 20_000):
+        blocks, elements = html_text.main_blocks(page)
+        assert len(blocks) == 20_000 and len(elements) == 20_000
+    assert time.monotonic() - start < 10
+
+
+def test_many_template_elements_are_joined(spark, monkeypatch):
+    rows = [(i, "http://b.example/", f'<article><div class="x"><p>Same</p></div><p>Story {i}</p></article>') for i in range(60)]
+    pages = spark.createDataFrame([*rows, (99, None, None)], "page_id long, url string, html string")
+    sent = sorted(map(tuple, html_text.extract_text(pages).collect()), key=lambda r: r[0])
+    monkeypatch.setattr(html_text, "SENT_ELEMENTS", 0)
+    assert sorted(map(tuple, html_text.extract_text(pages).collect()), key=lambda r: r[0]) == sent
+    assert [r[2] for r in sent] == [*(f"Story {i}" for i in range(60)), ""]
