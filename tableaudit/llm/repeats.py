@@ -76,7 +76,7 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
                 digest = np.fromiter((xxhash.xxh3_64_intdigest(raws[i][a:b]) for i, a, b in places), np.uint64, len(row)).view(np.int64)
                 yield pd.DataFrame({"doc": batch["doc"].to_numpy()[row], "mark": batch["mark"].to_numpy()[row], "start": start, "windows": windows, "anchor": anchor, "digest": digest})
 
-    return map_frames(docs, cut, "doc long, mark int, start long, windows int, anchor long, digest long")
+    return map_frames(docs, cut, "doc long, mark long, start long, windows int, anchor long, digest long")
 
 
 def _covered(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -168,8 +168,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first one too; matches do not cross documents.  A NULL text counts as
     empty.  Repeated rows are documents like any other, so both lose all text
     of ``length`` bytes or more.  Rows without an id are told apart by their text.
+    Columns named like the new ones are replaced.
     """
-    marked = docs.withColumns({"_doc": F.col(doc_id).cast("long"), "_mark": F.hash(text), "_text": F.coalesce(text, F.lit(""))})
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    marked = docs.withColumns({"_doc": F.col(doc_id).cast("long"), "_mark": F.xxhash64(text), "_text": F.coalesce(text, F.lit(""))})
     plain = marked.select(F.col("_doc").alias("doc"), F.col("_mark").alias("mark"), F.col("_text").alias("text"))
     ranges = repeated_ranges(plain, length).groupBy("doc", "mark").agg(F.collect_set(F.struct("begin", "end")).alias("_ranges"))
     ranges = materialize(ranges, "repeated-ranges")
@@ -196,14 +198,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_chars`` to match; a character cut in half goes whole."""
-    cut = remove_repeats(docs.select("doc_id", "text", *(c for c in docs.columns if c not in ("doc_id", "text"))), length=length)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # Packed together, no other column can clash with what is added.
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(0), *(f"`{c}`" for c in others)).alias("_others")), length=length)
 
     @F.pandas_udf("string")
     def decoded(values: pd.Series) -> pd.Series:
         return values.map(lambda raw: raw.decode(errors="ignore"))
 
     text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    whole = cut.select("doc_id", text.alias("text"), *(F.col("_others").getField(c).alias(c) for c in others))
+    return whole.withColumn("n_chars", F.length("text").cast("long")).select([f"`{c}`" for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -298,3 +298,18 @@ def test_many_template_elements_are_joined(spark, monkeypatch):
     monkeypatch.setattr(html_text, "SENT_ELEMENTS", 0)
     assert sorted(map(tuple, html_text.extract_text(pages).collect()), key=lambda r: r[0]) == sent
     assert [r[2] for r in sent] == [*(f"Story {i}" for i in range(60)), ""]
+
+
+def test_passages_are_cut_beside_columns_of_any_name(spark):
+    shared = prose(9, 100)
+    docs = spark.createDataFrame([(i, f"{shared} {prose(20 + i, 30)}", i, "k", 5, None) for i in range(3)], "doc_id long, text string, n_chars long, kept string, n_bytes int, `a.b` string")
+    left = repeats.without_repeats(docs)
+    assert left.columns == docs.columns
+    assert all(r["kept"] == "k" and r["n_bytes"] == 5 and shared not in r["text"] and len(r["text"]) == r["n_chars"] > 20 for r in left.collect())
+
+
+def test_the_pipeline_runs_to_the_end(spark, sf001):
+    given = {r["doc_id"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id").collect()}
+    rows = corpus_pipeline.run(spark, sf001).select("doc_id", "text", "decoded", F.size("piece_ids").alias("pieces")).collect()
+    assert len({r["doc_id"] for r in rows}) == len(rows) > 0.5 * len(given) and {r["doc_id"] for r in rows} < given
+    assert all(r["decoded"] == r["text"] and (r["pieces"] > 0) == bool(r["text"]) for r in rows)
