@@ -27,7 +27,7 @@ SPACE = "▁"
 WORD = re.compile(r" *[^ ]+| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text encoded at a time, characters searched at a time, and words remembered by a task with their greatest length.
-_BYTES, _BLOCK, _REMEMBERED, _SHORT = 1 << 21, 1 << 16, 1 << 16, 32
+_BYTES, _BLOCK, _REMEMBERED, _SHORT = 1 << 19, 1 << 16, 1 << 15, 32
 #: Pairs of pieces whose border was judged, by hash; a newer pair takes an older one's place.
 _PAIRS = 1 << 20
 
