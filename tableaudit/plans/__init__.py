@@ -9,7 +9,11 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` reading
 * ``storage``  -- Parquet, Avro and JSON round trips;
 * ``ledger``   -- the incremental file audit and its Parquet ledger;
 * ``landing``  -- reports over the file listing, landed rows and the ledger;
-* ``deliveries`` -- files sent twice, keys without a match.
+* ``deliveries`` -- files sent twice, keys without a match;
+* ``loading``  -- loading with quarantine, change feed, column profile, child tables;
+* ``suites``   -- each batch by the check suite of its location.
+
+``file_audit`` audits folders and many batches at once; it takes paths, not tables.
 
 Reference SQL stating what a job returns sits beside it as a constant.
 """
