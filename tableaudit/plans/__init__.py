@@ -11,7 +11,8 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` reading
 * ``landing``  -- reports over the file listing, landed rows and the ledger;
 * ``deliveries`` -- files sent twice, keys without a match;
 * ``loading``  -- loading with quarantine, change feed, column profile, child tables;
-* ``suites``   -- each batch by the check suite of its location.
+* ``suites``   -- each batch by the check suite of its location;
+* ``running``  -- a profile of everything landed so far.
 
 ``file_audit`` audits folders and many batches at once; it takes paths, not tables.
 

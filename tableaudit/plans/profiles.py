@@ -8,7 +8,11 @@ its distinct keys with one distributed ``distinct``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableaudit.functions import names
 from tableaudit.operators.metrics import profile
@@ -19,7 +23,8 @@ from tableaudit.operators.nested import (
     map_keys,
     select_paths,
 )
-from tableaudit.operators.relational import latest_per_key as newest_rows
+from tableaudit.operators.relational import latest_per_key as newest_rows, union_all
+from tableaudit.sources import read_avro, scratch_path, write
 from tableaudit.sources.tables import read_table
 
 # Leaf paths projected by ``flatten_paths``; backticks quote a dotted name.
@@ -125,14 +130,42 @@ def enrich_with_names(
     so the job is a single scan-project-write.  Running it again with
     ``mode="append"`` appends every row again.  Returns the target read back.
     """
-    from tableaudit.sources.formats import read_avro, write
-
     users = read_avro(spark, avro_paths)
     enriched = users.withColumn("name", names.name_struct("first_name", "last_name"))
     write(enriched, "avro", target, mode=mode)
     return read_avro(spark, target)
 
 
+def user_documents(spark: SparkSession, registrations: DataFrame, profiles: DataFrame, reviews: DataFrame, target: str) -> DataFrame:
+    """One nested document per registered id, appended to ``target`` as Avro and read from there.
+
+    The three tables are laid beneath each other and grouped once, so nothing is
+    joined.  Lists hold distinct entries in order, NULL first.  Avro allows no
+    dots in names: there ``postal.code`` is ``postal_code``.
+    """
+    entries = {
+        "registrations": registrations.select("id", F.struct("registration_dttm", names.full_name("first_name", "last_name").alias("full"), "email", "country").alias("entry")),
+        "profiles": profiles.select(F.col("user_id").alias("id"), F.struct("updated_at", "contact").alias("entry")),
+        "reviews": reviews.select(F.col("customer_id").alias("id"), F.struct("review_date", "review_id", "product_id", "star_rating").alias("entry")),
+    }
+    beneath = union_all([
+        rows.select("id", *((F.col("entry") if part == name else F.lit(None).cast(entries[name].schema["entry"].dataType)).alias(name) for name in entries))
+        for part, rows in entries.items()
+    ])
+    documents = beneath.groupBy("id").agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in entries)).where("size(registrations) > 0")
+    # Whatever is read from files may be NULL, by its type.
+    schema = documents.schema.json().replace('"containsNull":false', '"containsNull":true').replace('"nullable":false', '"nullable":true')
+    own, stored = (T.StructType.fromJson(json.loads(text)) for text in (schema, schema.replace("postal.code", "postal_code")))
+    write(documents.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in stored)), "avro", target)
+    return read_avro(spark, target).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in own))
+
+
+def user_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything known of each registered user: registrations, profile contacts and reviews."""
+    tables = (_registrations(spark, data_dir), _profiles(spark, data_dir), read_table(spark, data_dir, "reviews"))
+    return user_documents(spark, *tables, scratch_path(spark, "user-documents"))
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL over the same tables stating what the queries above return.
 
