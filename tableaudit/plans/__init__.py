@@ -12,7 +12,10 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` reading
 * ``deliveries`` -- files sent twice, keys without a match;
 * ``loading``  -- loading with quarantine, change feed, column profile, child tables;
 * ``suites``   -- each batch by the check suite of its location;
-* ``running``  -- a profile of everything landed so far.
+* ``running``  -- a profile of everything landed so far;
+* ``reaudit``  -- batches audited again when one of their files is written anew;
+* ``drift``    -- how far a batch's values lie from earlier ones;
+* ``identity`` -- accounts of one person, columns that identify a film.
 
 ``file_audit`` audits folders and many batches at once; it takes paths, not tables.
 
