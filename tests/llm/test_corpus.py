@@ -201,6 +201,45 @@ def test_held_out_languages(spark):
     assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
 
 
+@pytest.mark.parametrize("room", [0, 2000, 32 << 20])
+def test_language_models_give_the_chances_of_plain_counts(spark, monkeypatch, room):
+    """Bits per character against smoothing written out in plain Python, with all, some or no n-grams in the tasks' array."""
+    monkeypatch.setattr(language_id, "TABLE_BYTES", room)
+    rows = [(i, prose(i, 20, ("abcde", "cdefg")[i % 2]), ("one", "two")[i % 2] if i % 5 else None) for i in range(40)] + [(90, "Zq 漢字😀", None), (91, None, "one")]
+    found = {r["doc_id"]: r for r in language_id.identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") < 30).collect()}
+    grams = lambda text: [f"  {text.lower()} "[i : i + 3] for i in range(len(text) + 1)]
+    taught = {lang: {3: Counter(g for i, t, l in rows if i < 30 and l == lang for g in grams(t))} for lang in ("one", "two")}
+    for levels in taught.values():
+        for order in (2, 1):
+            levels[order] = Counter(g[1:] for g in levels[order + 1])
+
+    def chance(levels, gram):
+        rest = chance(levels, gram[1:]) if len(gram) > 1 else 2.0**-21
+        after = [n for g, n in levels[len(gram)].items() if g[:-1] == gram[:-1]]
+        return (max(levels[len(gram)][gram] - 0.75, 0) + 0.75 * len(after) * rest) / sum(after) if after else rest
+
+    for i, text, _ in rows[:-1]:
+        bits = {lang: -sum(np.log2(chance(levels, g)) for g in grams(text)) / len(grams(text)) for lang, levels in taught.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** ((bits[best] - b) * min(len(text), 30)) for b in bits.values())
+        assert found[i]["lang_pred"] == best and found[i]["score"] == pytest.approx(score, rel=1e-4)
+    assert (found[91]["lang_pred"], found[91]["score"]) == ("und", 0.0)
+
+
+def test_a_language_of_many_ngrams_does_not_win_other_texts(spark):
+    rng = random.Random(3)
+    # Made-up texts of random Chinese characters: over a million different n-grams.
+    crowded = [(i, "".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=30_000))), "many") for i in range(40)]
+    plain = [(100 + i, prose(i, 40), "few") for i in range(60)]
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(spark.createDataFrame([*crowded, *plain], "doc_id long, text string, lang string"), F.col("doc_id") % 2 == 0).collect()}
+    assert all(found[i] == lang for i, _, lang in [*crowded, *plain])
+
+
+def test_no_language_is_found_where_none_is_taught(spark, docs):
+    assert {(r["lang_pred"], r["score"]) for r in language_id.identify(docs, F.lit(False)).collect()} == {("und", 0.0)}
+    assert language_id.identify(docs.limit(0), F.lit(True)).isEmpty()
+
+
 def test_poor_text_is_rejected_and_good_text_kept(spark):
     good = [(i, prose(i, 80), "xx") for i in range(300)]
     poor = [(1000 + i, prose(i, 80, "QZ#*$%"), "xx") for i in range(20)]
