@@ -8,13 +8,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tableaudit.sources import materialize, read_table
+from tableaudit.operators.relational import union_all
+from tableaudit.sources import materialize, read_table, scratch_path
 
 BITS_PER_KEY = 8
 HASHES = 5
-#: The largest cascade that is sent to tasks; about 50 million listed keys.
+#: The filters that a task gets at a time take about this much, which is enough for 50 million listed keys; more keys are split.
 MAX_BYTES = 64 << 20
+#: At most this share of other keys passes a filter by mistake.
+FALSE_POSITIVES = 0.03
 
 #: Host and path beginnings with their verdicts.
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -43,8 +47,6 @@ def _filter_of(keys: DataFrame, level: int) -> np.ndarray:
             at = _positions(batch["h1"].to_numpy(), batch["h2"].to_numpy(), level, size * 64).ravel()
             yield pd.DataFrame({"word": (at >> np.uint64(6)).view(np.int64), "bits": (np.uint64(1) << (at & np.uint64(63))).view(np.int64)})
 
-    if size * 8 > MAX_BYTES:
-        raise ValueError(f"a filter of {size * 8} bytes exceeds MAX_BYTES; split the keys by hash and judge each part on its own")
     rows = keys.mapInPandas(bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
     words = np.zeros(size, np.uint64)
     words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
@@ -91,6 +93,29 @@ def listed(key: Column, cascade: list[np.ndarray]) -> Column:
     return ask(*_hashes(key))
 
 
+def with_listed(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: whether ``keys(key, listed)`` lists their ``key``; NULL is not listed.
+
+    Keys whose filters would be too large for a task are split by hash, and the
+    rows with them.  Each part is judged and stored before the next one starts,
+    so neither a task nor the driver ever holds more than one part's filters.
+    """
+    sizes = keys.agg(F.count_if("listed").alias("listed"), F.count("key").alias("all")).first()
+    parts = int((sizes["listed"] + FALSE_POSITIVES * sizes["all"]) * BITS_PER_KEY / 8 // MAX_BYTES) + 1
+    if parts == 1:
+        return rows.withColumn("listed", listed(F.col(key), build_cascade(keys)))
+    part = lambda column: F.pmod(F.xxhash64(column, F.lit(2)), F.lit(parts)).cast("int")
+    path = scratch_path(rows.sparkSession, "split-rows")
+    rows.withColumn("_part", part(key)).write.partitionBy("_part").parquet(path)
+    split = rows.sparkSession.read.schema(StructType([*rows.schema, StructField("_part", IntegerType())])).parquet(path)
+    keyed = materialize(keys.withColumn("_part", part("key")), "split-keys")
+    judged = []
+    for i in range(parts):
+        cascade = build_cascade(keyed.where(F.col("_part") == i).drop("_part"))
+        judged.append(materialize(split.where(F.col("_part") == i).drop("_part").withColumn("listed", listed(F.col(key), cascade)), "judged-rows"))
+    return union_all(judged)
+
+
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with the ``host`` (A-Z in lower case) and ``path`` of its addresses; both empty where there is no ``://``."""
     part = lambda i: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", i), F.lit(""))
@@ -107,23 +132,31 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return fitting
 
 
-def judge(pages: DataFrame, rules: list[tuple[str, str]], unwanted: list[str]) -> DataFrame:
+def judge(pages: DataFrame, rules: list[tuple[str, str]], blocked: DataFrame) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
-    Where no rule fits, hosts with an ``unwanted`` word in their name are
-    blocked and all others allowed.  Membership is exact for every host of
-    ``pages``.  Repeated rows are judged alike; an address without a host, or
-    a NULL, is allowed.
+    Where no rule fits, the hosts in ``blocked(host)`` are blocked and all
+    others allowed.  The list may hold hosts without pages, repeated ones and
+    NULLs.  Membership is exact for every host of ``pages``.  Repeated rows are
+    judged alike; an address without a host, or a NULL, is allowed unless the
+    empty host is listed.
     """
     parts = with_host_and_path(pages.select("page_id", "url"))
-    names = F.split("host", "[.-]")
-    hosts = parts.select("host").distinct().select(F.col("host").alias("key"), F.arrays_overlap(names, F.lit(unwanted)).alias("listed"))
-    blocked = listed(F.col("host"), build_cascade(hosts))
-    ruled = parts.withColumns({"_rule": matching_rule(F.col("host"), F.col("path"), rules), "_listed": blocked})
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow"))
+    hosts = parts.select(F.col("host").alias("key")).distinct()
+    names = blocked.select(F.col("host").alias("key"), F.lit(True).alias("listed")).distinct()
+    keys = hosts.join(names, "key", "left").select("key", F.coalesce("listed", F.lit(False)).alias("listed"))
+    ruled = with_listed(parts, "host", materialize(keys, "hosts")).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.coalesce("_rule.verdict", F.when(F.col("listed"), "block").otherwise("allow"))
     return ruled.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"))
 
 
+def unwanted_hosts(pages: DataFrame, words: list[str]) -> DataFrame:
+    """The hosts of ``pages(url)`` with one of ``words`` as a part of their name."""
+    hosts = with_host_and_path(pages.select("url")).select("host").distinct()
+    return hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.lit(words)))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, judged by its address."""
-    return judge(read_table(spark, data_dir, "pages"), RULES, UNWANTED)
+    pages = read_table(spark, data_dir, "pages")
+    return judge(pages, RULES, unwanted_hosts(pages, UNWANTED))

@@ -153,9 +153,23 @@ def test_cascade_knows_every_key(spark):
     assert keys.dropna().where(url_filter.listed(keys["key"], cascade) != keys["listed"]).count() == 0
 
 
+@pytest.mark.parametrize("room", [100, 64 << 20])
+def test_hosts_are_judged_by_the_list_however_long(spark, monkeypatch, room):
+    monkeypatch.setattr(url_filter, "MAX_BYTES", room)
+    urls = [f"http://host{i % 3000}.net/{i}" for i in range(4000)] + [None, "http://Host7.net", "http://other.com/fr/"]
+    blocked = [(f"host{i}.net",) for i in range(0, 6000, 7)] + [("host7.net",), (None,), ("other.com",)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge(pages, [("com/fr/", "allow")], spark.createDataFrame(blocked, "host string"))
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {
+        **{i: "allow" if i % 3000 % 7 else "block" for i in range(4000)}, 4000: "allow", 4001: "block", 4002: "allow"
+    }
+    assert url_filter.judge(pages.limit(0), [], spark.createDataFrame(blocked, "host string")).isEmpty()
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://A.example.org/es/1", "http://example.org/en/12?x", "https://example.org/de", "x://shop.com/fr/#a", "no address", None, "http://casino-x.net/", "http://com/fr/", "http://fine.net"]
-    rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filter.RULES, url_filter.UNWANTED).orderBy("page_id").collect()
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge(pages, url_filter.RULES, url_filter.unwanted_hosts(pages, url_filter.UNWANTED)).orderBy("page_id").collect()
     assert [(r["rule"], r["verdict"]) for r in rows] == [
         ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), ("com/fr/", "allow"), (None, "allow"), (None, "allow"), (None, "block"), ("com/fr/", "allow"), (None, "allow"),
     ]
