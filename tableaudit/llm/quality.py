@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableaudit.llm.frames import among, map_frames, summed
+from tableaudit.llm.frames import map_frames, marked, summed
 from tableaudit.sources import materialize
 from tableaudit.sources.tables import read_table
 
@@ -31,8 +31,6 @@ REJECTED_TRUSTED = 0.002
 PRIOR_CHARS = 200
 #: Room above the worst trusted text.
 MARGIN = 1.1
-#: Trusted documents used at most; their ids go to every task (8 bytes each).
-TRUSTED_DOCS = 1_000_000
 #: Characters counted at a time, and n-grams that a task holds before it adds them up.
 _BLOCK, _HELD = 1 << 18, 1 << 18
 
@@ -46,14 +44,13 @@ def ngrams(text: str | None) -> np.ndarray:
     return grams.view(np.int64)
 
 
-def count_ngrams(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
+def count_ngrams(docs: DataFrame, trusted: DataFrame | np.ndarray) -> DataFrame:
     """``(gram, n, seen)``: the n-grams of all ``docs(doc_id, text)``, how often each is in a document whose id is in ``trusted``, and in any."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
         for batch in batches:
-            known = among(batch["doc_id"], trusted)
-            blocks = np.cumsum([len(t or "") for t in batch["text"]]) // _BLOCK * 2 + known
+            blocks = np.cumsum([len(t or "") for t in batch["text"]]) // _BLOCK * 2 + batch["trusted"].to_numpy(bool)
             for texts in batch["text"].groupby(blocks).agg(list).items():
                 grams, n = np.unique(np.concatenate([ngrams(t) for t in texts[1]]), return_counts=True)
                 parts.append((grams, n * (texts[0] % 2), n))
@@ -64,7 +61,8 @@ def count_ngrams(docs: DataFrame, trusted: np.ndarray) -> DataFrame:
         if parts:
             yield pd.DataFrame(dict(zip(("gram", "n", "seen"), summed(parts))))
 
-    return map_frames(docs, count, "gram long, n long, seen long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    texts = marked(docs, trusted, "trusted").select("text", "trusted")
+    return map_frames(texts, count, "gram long, n long, seen long").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 def _smoothed(counts: DataFrame, lower: DataFrame | None, width: int) -> DataFrame:
@@ -127,10 +125,10 @@ class CommonNgrams:
         return float(self.bits[slots[here]].sum(dtype=np.float64)), grams[~here]
 
 
-def surprise(docs: DataFrame, known: DataFrame, held_out: np.ndarray) -> DataFrame:
+def surprise(docs: DataFrame, known: DataFrame, held_out: DataFrame | np.ndarray) -> DataFrame:
     """``(doc_id, lang, held_out, chars, bits)`` for every row of ``docs(doc_id, text, lang)``: its n-grams and their summed surprise.
 
-    ``known(gram, seen, bits)`` has every n-gram of ``docs``; ``held_out`` has sorted ids.
+    ``known(gram, seen, bits)`` has every n-gram of ``docs``; ``held_out`` has ids.
     """
     common = CommonNgrams(known)
 
@@ -143,15 +141,28 @@ def surprise(docs: DataFrame, known: DataFrame, held_out: np.ndarray) -> DataFra
                 rows.append((len(grams), bits, *np.unique(others, return_counts=True)))
             chars, bits, others, times = zip(*rows) if rows else ((),) * 4
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "lang": batch["lang"], "held_out": among(batch["doc_id"], held_out),
-                "chars": chars, "bits": bits, "others": others, "times": times,
+                "doc_id": batch["doc_id"], "lang": batch["lang"], "chars": chars, "bits": bits, "others": others, "times": times,
             })
 
-    schema = "doc_id long, lang string, held_out boolean, chars long, bits double, others array<long>, times array<long>"
+    schema = "doc_id long, lang string, chars long, bits double, others array<long>, times array<long>"
     begun = materialize(map_frames(docs, read, schema).withColumn("row", F.monotonically_increasing_id()), "common-surprise")
     others = begun.select("row", F.explode(F.arrays_zip("others", "times")).alias("at")).select("row", F.col("at.others").alias("gram"), F.col("at.times").alias("times"))
     rest = others.join(known.select("gram", F.col("bits").alias("each")), "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("each")).alias("rest"))
-    return begun.join(rest, "row", "left").select("doc_id", "lang", "held_out", "chars", (F.col("bits") + F.coalesce("rest", F.lit(0.0))).alias("bits"))
+    whole = begun.join(rest, "row", "left").select("doc_id", "lang", "chars", (F.col("bits") + F.coalesce("rest", F.lit(0.0))).alias("bits"))
+    return marked(whole, held_out, "held_out").select("doc_id", "lang", "held_out", "chars", "bits")
+
+
+def halves(ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ids(doc_id)`` without NULL and repeats, dealt in turn to two tables in an order that has nothing to do with them."""
+    ordered = ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    placed = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "trusted")
+    # Places are even at the start of each partition, whatever number of ids the ones before it have.
+    before, odd = 0, []
+    for row in placed.groupBy(F.shiftright("place", 33).alias("part")).count().orderBy("part").collect():
+        odd += [row["part"]] * (before % 2)
+        before += row["count"]
+    second = (F.col("place") + F.shiftright("place", 33).isin(odd).cast("long")) % 2 == 1
+    return placed.where(~second).select("doc_id"), placed.where(second).select("doc_id")
 
 
 def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -159,15 +170,12 @@ def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted(doc_id)`` names documents of good text.  Half of them teach the
     model; the other half, which it has not seen, sets the limit of each
-    language, so that nearly all good text passes.  At most ``TRUSTED_DOCS``
-    of them are used.  A language without trusted text gets the limit of all
-    trusted text; if there is none at all, every document is accepted.  NULL
-    and empty texts have average perplexity; a row without an id is scored
-    like any other.
+    language, so that nearly all good text passes.  A language without trusted
+    text gets the limit of all trusted text; if there is none at all, every
+    document is accepted.  NULL and empty texts have average perplexity; a row
+    without an id is scored like any other.
     """
-    ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).toPandas()["doc_id"].to_numpy(np.int64)
-    teaching = np.sort(ids[::2])
-    held_out = np.sort(ids[1::2])
+    teaching, held_out = halves(trusted)
     plain = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
     known = probabilities(materialize(count_ngrams(plain.select("doc_id", "text"), teaching), "ngrams"))
     known = materialize(known.select("gram", "seen", (-F.log2("p")).alias("bits")), "ngram-surprise")
@@ -187,7 +195,7 @@ def score(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``docs`` without the documents that read worse than trusted text of their language."""
     poor = materialize(score(docs, trusted).where("not accepted").select("doc_id").distinct(), "poor-text")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return marked(docs, poor, "_poor").where("not _poor").select(docs.columns)
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

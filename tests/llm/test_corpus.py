@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tableaudit.llm import decontaminate, html_text, language_id, pieces, quality, repeats, simhash, token_counts, url_filter, weighted_sampling
+from tableaudit.llm import decontaminate, frames, html_text, language_id, pieces, quality, repeats, simhash, token_counts, url_filter, weighted_sampling
 from tableaudit.sources import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string"
@@ -263,6 +263,23 @@ def test_poor_text_is_rejected_and_good_text_kept(spark):
     assert quality.score(docs, docs.limit(0)).where("accepted").count() == docs.count()
 
 
+def test_every_trusted_document_teaches_or_sets_limits(spark, monkeypatch):
+    ids = spark.createDataFrame([(i % 1001 or None,) for i in range(3000)], "doc_id long")
+    ordered = [r["doc_id"] for r in ids.dropna().distinct().orderBy(F.xxhash64("doc_id")).collect()]
+    teaching, held_out = ({r["doc_id"] for r in half.collect()} for half in quality.halves(ids))
+    assert len(ordered) == 1000 and (teaching, held_out) == (set(ordered[::2]), set(ordered[1::2]))
+
+    rows = [(i, prose(i, 40, "QZ#*$%" if i % 9 == 0 else "abcdefgh"), "xx") for i in range(90)] + [(None, prose(3, 40), None), (5, "twice", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id % 9 > 2")
+    found = []
+    for sent in (100, 0):  # ids go to every task, or are joined
+        monkeypatch.setattr(frames, "SENT_IDS", sent)
+        found.append(sorted((r["doc_id"] or 0, r["lang"] or "", round(r["perplexity"], 6), r["accepted"]) for r in quality.score(docs, trusted).collect()))
+        found.append(sorted(r["doc_id"] or 0 for r in quality.accepted_documents(docs, trusted).collect()))
+    assert found[:2] == found[2:] and 0 < len(found[1]) < len(rows)
+
+
 def test_tokens_counted_word_by_word_equal_those_of_whole_texts():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counter, tokenizer = token_counts.TokenCounter(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
