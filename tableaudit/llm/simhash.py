@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.operators.components import components
-from tableaudit.llm.frames import map_frames
+from tableaudit.llm.frames import map_frames, marked
 from tableaudit.sources import materialize
 from tableaudit.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     groups = materialize(near_duplicate_groups(numbered, doc_id="_row", **options).select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
     kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("_row")
-    return numbered.join(groups.join(kept, "_row", "left_anti").select("_row"), "_row", "left_anti").select(docs.columns)
+    return marked(numbered, groups.join(kept, "_row", "left_anti").select("_row"), "_copy", "_row").where("not _copy").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

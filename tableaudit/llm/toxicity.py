@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm.frames import marked
 from tableaudit.llm.quality import REJECTED_TRUSTED
 from tableaudit.sources import materialize, read_table
 
@@ -35,7 +36,11 @@ def toxic_words(docs: DataFrame, toxic: DataFrame, trusted: DataFrame) -> DataFr
     good = trusted.select("doc_id").dropna().distinct().join(bad, "doc_id", "left_anti")
     kind = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, "good").otherwise("held out")
     kinds = materialize(bad.withColumn("kind", F.lit("toxic")).unionByName(good.withColumn("kind", kind)), "labelled")
-    labelled = docs.select("doc_id", "text").join(kinds, "doc_id")
+    labelled = docs.select("doc_id", "text")
+    for name in ("toxic", "good", "held out"):
+        labelled = marked(labelled, kinds.where(F.col("kind") == name).select("doc_id"), name)
+    kind = F.coalesce(*(F.when(F.col(name), name) for name in ("toxic", "good", "held out")))
+    labelled = labelled.select("doc_id", "text", kind.alias("kind")).where("kind is not null")
     sizes = {row["kind"]: row["count"] for row in labelled.groupBy("kind").count().collect()}
     words = labelled.select("doc_id", "kind", F.explode(words_of("text")).alias("word"))
     counts = words.where("kind <> 'held out'").groupBy("word").agg(F.count_if(F.col("kind") == "toxic").alias("t"), F.count_if(F.col("kind") == "good").alias("g"))
