@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableaudit.sources.scratch import scratch_path
+
 AVRO = "avro"
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -33,6 +35,9 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# So many CSV files at most have their types inferred from the files themselves.
+FILES_INFERRED_DIRECTLY = 32
+
 # Text formats keep timestamps to the microsecond (the writers' default
 # pattern stops at milliseconds).
 MICROSECOND_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -98,6 +103,20 @@ def read(
     return reader.load(_paths(paths))
 
 
+def _infer_from_many(spark: SparkSession, paths: list[str]) -> T.StructType:
+    """The schema that Spark infers for ``paths``, without a task for each file.
+
+    Spark infers the types of files with line breaks in their values file by
+    file, which takes far longer than reading them.  Reading packs many files
+    into a task, so all values are first stored as text in a few files.
+    """
+    names = spark.read.options(**(CSV_READ_OPTIONS | {"inferSchema": "false"})).csv(paths).schema
+    stored = scratch_path(spark, "csv-values")
+    write(spark.read.options(**CSV_READ_OPTIONS).schema(names).csv(paths), "csv", stored)
+    inferred = spark.read.options(**CSV_READ_OPTIONS).csv(stored).schema
+    return T.StructType([T.StructField(n.name, t.dataType) for n, t in zip(names, inferred)])
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Iterable[str],
@@ -109,9 +128,12 @@ def read_csv(
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options)
     reader = spark.read.options(**opts)
+    paths = _paths(paths)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.csv(_paths(paths))
+    elif not options and len(paths) > FILES_INFERRED_DIRECTLY:
+        reader = reader.schema(_infer_from_many(spark, paths))
+    df = reader.csv(paths)
     return widen_integers(df) if widen and schema is None else df
 
 

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tableaudit.sources import formats
 from tableaudit.sources import read, read_avro, read_csv, read_json, scratch_path, write
 from tableaudit.sources.formats import iso_timestamp
 
@@ -92,3 +93,20 @@ def test_csv_text_round_trip(spark, values):
     write(df, "csv", target, mode="overwrite")
     back = {r.id: r.v for r in read_csv(spark, target).collect()}
     assert back == dict(enumerate(values))
+
+
+def test_types_of_many_csv_files_are_those_that_spark_infers(spark, tmp_path, monkeypatch):
+    # Made-up values, odd ones included; the columns settle on their types in different files.
+    rows = ['1,2024-01-02T03:04:05.000006Z,1,"a, ""b""\nc",,2024-01-01,true', '2,,2.5, x ,,,', '3000000000,2024-01-02T03:04:05.000006Z,,"",,2024-01-02,false', '4,,1e3,7,,,x']
+    for i, row in enumerate(rows):
+        (tmp_path / f"f{i}.csv").write_text(f"id,at,pay,note,none,day,a.b\n{row}\n")
+    (tmp_path / "f9.csv").write_text("id,at,pay,note,none,day,a.b\n")
+    paths = sorted(str(p) for p in tmp_path.glob("*.csv"))
+    direct = formats.read_csv(spark, paths)
+    monkeypatch.setattr(formats, "FILES_INFERRED_DIRECTLY", 2)
+    monkeypatch.setattr(formats, "scratch_path", lambda _, name: str(tmp_path / name))
+    many = formats.read_csv(spark, paths)
+    assert many.schema == direct.schema and [f.dataType.typeName() for f in many.schema][:3] == ["long", "timestamp", "double"]
+    assert sorted(map(str, many.collect())) == sorted(map(str, direct.collect()))
+    values = spark.read.text(str(tmp_path / "csv-values"))
+    assert len(values.inputFiles()) < len(paths)
