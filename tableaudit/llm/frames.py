@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 #: Rows that a function gets at a time.
 ROWS = 256
-#: Ids of a list that goes to every task (8 bytes each); longer lists are joined.
-SENT_IDS = 4_000_000
+#: Ids of a list that goes to every executor (up to 64 bytes each); to longer ones the texts are moved.
+SENT_IDS = 2_000_000
 
 
 def map_frames(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
@@ -39,19 +39,15 @@ def among(ids: pd.Series, known: np.ndarray) -> np.ndarray:
     return found & ids.notna().to_numpy()
 
 
-def marked(docs: DataFrame, ids: DataFrame | np.ndarray, name: str, key: str = "doc_id") -> DataFrame:
+def marked(docs: DataFrame, ids: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
     """``docs`` with a boolean column ``name``: whether ``key``, a whole number, is in ``ids``, which has each once.
 
-    A join would move all texts to the ids, so tasks carry lists of up to ``SENT_IDS`` of them.
+    Joining two large tables moves all texts to the ids, so up to ``SENT_IDS`` of them go to the texts.
     """
-    if isinstance(ids, DataFrame):
-        if ids.count() > SENT_IDS:
-            listed = ids.select(F.col(key).cast("long").alias("_listed")).dropna()
-            return docs.join(listed, F.col(key).cast("long") == F.col("_listed"), "left").withColumn(name, F.col("_listed").isNotNull()).drop("_listed")
-        ids = ids.select(F.col(key).cast("long")).dropna().toPandas()[key].to_numpy(np.int64)
-    known = np.sort(ids)
-    found = F.pandas_udf(lambda values: pd.Series(among(values, known)), "boolean")
-    return docs.withColumn(name, F.col(key).isNotNull() & found(F.coalesce(F.col(key).cast("long"), F.lit(0))))
+    listed = ids.select(F.col(key).cast("long").alias("_listed")).dropna()
+    if ids.count() <= SENT_IDS:
+        listed = F.broadcast(listed)
+    return docs.join(listed, F.col(key).cast("long") == F.col("_listed"), "left").withColumn(name, F.col("_listed").isNotNull()).drop("_listed")
 
 
 def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:

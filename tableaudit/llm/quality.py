@@ -44,7 +44,7 @@ def ngrams(text: str | None) -> np.ndarray:
     return grams.view(np.int64)
 
 
-def count_ngrams(docs: DataFrame, trusted: DataFrame | np.ndarray) -> DataFrame:
+def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``(gram, n, seen)``: the n-grams of all ``docs(doc_id, text)``, how often each is in a document whose id is in ``trusted``, and in any."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +125,7 @@ class CommonNgrams:
         return float(self.bits[slots[here]].sum(dtype=np.float64)), grams[~here]
 
 
-def surprise(docs: DataFrame, known: DataFrame, held_out: DataFrame | np.ndarray) -> DataFrame:
+def surprise(docs: DataFrame, known: DataFrame, held_out: DataFrame) -> DataFrame:
     """``(doc_id, lang, held_out, chars, bits)`` for every row of ``docs(doc_id, text, lang)``: its n-grams and their summed surprise.
 
     ``known(gram, seen, bits)`` has every n-gram of ``docs``; ``held_out`` has ids.

@@ -17,6 +17,8 @@ from tableaudit.sources import materialize, read_table
 WORD = r"[\p{L}\p{M}\p{N}]+"
 #: In scripts without spaces, every two neighbouring characters count as a word.
 PAIR = r"(?=([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}))"
+#: Words that are looked for where the texts are; for longer lists, texts are joined with what was found.
+SOUGHT_WORDS = 10_000
 
 
 def words_of(text: Column | str) -> Column:
@@ -56,6 +58,9 @@ def toxic_words(docs: DataFrame, toxic: DataFrame, trusted: DataFrame) -> DataFr
 
 def without_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``text`` has one of ``words(word)``; rows without an id are judged like any other."""
+    listed = [row["word"] for row in words.limit(SOUGHT_WORDS + 1).collect()]
+    if len(listed) <= SOUGHT_WORDS:
+        return docs.where(~F.coalesce(F.exists(words_of("text"), lambda word: word.isin(listed)), F.lit(False)))
     spoken = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_mark"), F.explode(words_of("text")).alias("word"))
     found = materialize(spoken.join(words, "word", "left_semi").select("_doc", "_mark").distinct(), "toxic-text")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_mark"]), "left_anti")

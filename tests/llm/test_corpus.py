@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tableaudit.llm import decontaminate, frames, html_text, language_id, pieces, quality, repeats, simhash, token_counts, url_filter, weighted_sampling
+from tableaudit.llm import decontaminate, frames, html_text, language_id, pieces, quality, repeats, simhash, token_counts, toxicity, url_filter, weighted_sampling
 from tableaudit.sources import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string"
@@ -383,3 +383,13 @@ def test_the_pipeline_runs_to_the_end(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).select("doc_id", "text", "decoded", F.size("piece_ids").alias("pieces")).collect()
     assert len({r["doc_id"] for r in rows}) == len(rows) > 0.5 * len(given) and {r["doc_id"] for r in rows} < given
     assert all(r["decoded"] == r["text"] and (r["pieces"] > 0) == bool(r["text"]) for r in rows)
+
+
+@pytest.mark.parametrize("most", [2, 1])
+def test_texts_stay_in_place_when_toxic_ones_are_dropped(spark, monkeypatch, most):
+    monkeypatch.setattr(toxicity, "SOUGHT_WORDS", most)
+    docs = spark.createDataFrame([(1, "Fine."), (None, "ZOUNDS, sir"), (2, None), (2, "an egad"), (3, "egads"), (None, "")], "doc_id long, text string")
+    words = spark.createDataFrame([("zounds",), ("egad",)], "word string")
+    kept = toxicity.without_words(docs, words)
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, ""), (1, "Fine."), (2, ""), (3, "egads")]
+    assert most < 2 or "Join" not in kept._jdf.queryExecution().executedPlan().toString()
