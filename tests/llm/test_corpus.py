@@ -393,3 +393,14 @@ def test_texts_stay_in_place_when_toxic_ones_are_dropped(spark, monkeypatch, mos
     kept = toxicity.without_words(docs, words)
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == [(0, ""), (1, "Fine."), (2, ""), (3, "egads")]
     assert most < 2 or "Join" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_in_use_are_not_searched_again(monkeypatch):
+    monkeypatch.setattr(pieces, "_REMEMBERED", 4)
+    model, sought = pieces.Pieces(pieces.default_model()), []
+    search = model._search
+    monkeypatch.setattr(model, "_search", lambda words: sought.extend(words) or search(words))
+    for i in range(12):
+        text = f"the same few words {prose(i, 5, 'klmnopq')}"
+        assert model.decode(model.encode([text])[0]) == text
+    assert sought.count(" same") == sought.count(" words") == 1
