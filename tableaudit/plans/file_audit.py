@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,11 +40,17 @@ def _no_violation(value: str) -> str:
     return f"({value} is null or ({number}))"
 
 
+def _below_zero(value: str) -> str:
+    """Whether text is a finite number below 0."""
+    return f"(startswith(ltrim({value}), '-') and {value} rlike '{_NUMBER}' and try_cast({value} as double) < 0 and try_cast({value} as double) >= -1.7976931348623157e308)"
+
+
 def csv_counts(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], amount_column: str) -> DataFrame:
-    """``(file, header, rows, present, fine, problem)`` for each CSV file with a header, one scan in all.
+    """``(file, header, order, rows, present, fine, plain, problem)`` for each CSV file with a header, one scan in all.
 
     ``present`` has the number of values of each of ``columns``, ``fine`` the
-    rows whose amount is missing or a number of at least 0.  ``header`` is a
+    rows whose amount is missing or a number of at least 0.  ``plain`` says that
+    no amount is anything but a number.  ``header`` is a
     hash of the header line, ``order`` the place of each column in it, 0 if absent.
     """
     places = [f"c{i}" for i in range(len(columns) + SPARE_COLUMNS + 1)]
@@ -61,23 +68,26 @@ def csv_counts(spark: SparkSession, paths: str | Sequence[str], columns: Sequenc
         F.expr(f"array({', '.join(f'coalesce(min_by({name(p)}, line), 0)' for p in places)}) as names"),
         F.expr(f"array({', '.join(f'count({p})' for p in places)}) as filled"),
         F.expr(f"array({', '.join(f'count_if({_no_violation(p)})' for p in places)}) as fine"),
+        F.expr(f"array({', '.join(f'count_if({_below_zero(p)})' for p in places)}) as below"),
         F.expr(f"min_by({places[-1]} is not null, line) as too_wide"),
     )
     place = lambda c: F.array_position("names", columns.index(c) + 1).cast("int")
     # The header line itself counts once as a value, and its name is no number.
     present = [F.when(place(c) > 0, F.get("filled", place(c) - 1) - 1).otherwise(0) for c in columns]
     fine = F.when(place(amount_column) > 0, F.get("fine", place(amount_column) - 1)).otherwise(F.col("rows")) if amount_column in columns else F.col("rows")
+    below = F.when(place(amount_column) > 0, F.get("below", place(amount_column) - 1)).otherwise(0) if amount_column in columns else F.lit(0)
     return counted.select(
         "file", "header", F.array(*map(place, columns)).alias("order"), "rows", F.array(*present).alias("present"), fine.alias("fine"),
+        (fine + below == F.col("rows")).alias("plain"),
         F.when(F.col("too_wide"), f"more than {len(places) - 1} columns").alias("problem"),
     )
 
 
-def avro_counts(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], amount_column: str) -> DataFrame:
+def avro_counts(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], amount_column: str, schema: T.StructType | None = None) -> DataFrame:
     """The same for Avro files with rows; columns that no file has are empty."""
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.avro"}
     try:
-        schema = read_avro(spark, paths, ignoreCorruptFiles="true", **options).schema
+        schema = schema or read_avro(spark, paths, ignoreCorruptFiles="true", **options).schema
     except Exception:  # no file tells its schema; reading them then names each
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     rows = read_avro(spark, paths, schema=schema, **options)
@@ -85,7 +95,7 @@ def avro_counts(spark: SparkSession, paths: str | Sequence[str], columns: Sequen
     present = [f"count({quoted(c)})" if c in rows.columns else "0L" for c in columns]
     return rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
         F.lit(0).cast("long").alias("header"), F.lit(None).cast("array<int>").alias("order"), F.count("*").alias("rows"),
-        F.expr(f"array({', '.join(present)}) as present"), F.expr(f"{fine} as fine"), F.lit(None).cast("string").alias("problem"),
+        F.expr(f"array({', '.join(present)}) as present"), F.expr(f"{fine} as fine"), F.lit(True).alias("plain"), F.lit(None).cast("string").alias("problem"),
     )
 
 
@@ -132,7 +142,7 @@ def count_files(spark: SparkSession, root: str, files: DataFrame, columns: Seque
         problems += list(unreadable.items())
     told = spark.createDataFrame(problems, "file string, reason string")
     if not found:
-        nothing = "header long, `order` array<int>, rows long, present array<long>, fine long, problem string"
+        nothing = "header long, `order` array<int>, rows long, present array<long>, fine long, plain boolean, problem string"
         found = [spark.createDataFrame([], f"file string, {nothing}")]
     counted = found[0] if len(found) == 1 else found[0].unionByName(found[1])
     told = told.union(counted.where("problem is not null").select("file", "problem"))
@@ -173,6 +183,33 @@ def batch_records(counted: DataFrame, columns: Sequence[str], amount_column: str
     )
 
 
+def records_together(spark: SparkSession, root: str, work: Sequence[Row], columns: Sequence[str], amount_column: str) -> DataFrame:
+    """Ledger rows for planned batches, from one scan of all CSV files and one for each schema of Avro files.
+
+    Left out are batches for which the inferred type of the amounts matters:
+    those with an amount that is no number.
+    """
+    root = root.rstrip("/")
+    # A file may be listed twice; it then counts twice but is read once.
+    paths = [sorted({f"{root}/{f['path']}" for f in w["files"]}) for w in work]
+    groups: dict[str, tuple[T.StructType | None, set[str]]] = {}
+    avro = [i for i, w in enumerate(work) if w["datatype"] == "avro"]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = dict(zip(avro, pool.map(lambda i: read_avro(spark, paths[i]).schema, avro)))
+    for i, chosen in enumerate(paths):
+        schema = schemas.get(i)
+        groups.setdefault(schema.json() if schema else "csv", (schema, set()))[1].update(chosen)
+    counts = [
+        avro_counts(spark, sorted(chosen), columns, amount_column, schema) if schema else csv_counts(spark, sorted(chosen), columns, amount_column)
+        for schema, chosen in groups.values()
+    ]
+    counted = L.union_all(counts).withColumn("path", relative_path(F.col("file"), root)).drop("file")
+    listed = [(w["location"], w["new_checkpoint"], w["datatype"], f["path"]) for w in work for f in w["files"]]
+    files = spark.createDataFrame(listed, "location string, seq int, datatype string, path string").join(counted, "path", "left")
+    unclear = F.when(~F.col("plain"), "an amount that is no number")
+    return batch_records(files.withColumn("problem", F.coalesce("problem", unclear)), columns, amount_column, L.EPOCH)
+
+
 def _append(spark: SparkSession, ledger_path: str, rows: DataFrame) -> DataFrame:
     """Compute ledger rows once, append them in one write and return them."""
     stored = materialize(rows, "audit-rows")

@@ -31,7 +31,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +40,7 @@ from tableaudit.operators.checks import VALIDATION_TYPE, Check, default_checks,
 from tableaudit.operators.metrics import METRIC_TYPE, profile_analyzers
 from tableaudit.operators.relational import latest_per_key, union_all
 from tableaudit.sources.formats import read_avro, read_csv
+from tableaudit.sources.scratch import materialize
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -481,6 +482,36 @@ def run_audit(
     )
 
 
+def _audited_together(
+    spark: SparkSession, backlog: Sequence[Row], root: str, columns: Sequence[str], amount_column: str
+) -> tuple[DataFrame | None, set[tuple[str, int]]]:
+    """Ledger rows, with ``run_index``, of the batches that one scan can audit, and which they are.
+
+    None if a file can't be read: audited one by one, the batches before it are recorded.
+    None too if the session names no shared scratch folder.
+    """
+    from tableaudit.plans.file_audit import records_together  # that module builds on this one
+
+    def usual(w: Row) -> bool:
+        named = w["datatype"] in ("csv", "avro") and all(p.endswith(f".{w['datatype']}") for p in w["input_files"])
+        return named and w["validation_type"] == "default"
+
+    work = [w for w in backlog if usual(w)]
+    if not work:
+        return None, set()
+    runs = spark.createDataFrame(
+        [(w["location"], w["new_checkpoint"], w["run_index"]) for w in work],
+        "location string, new_checkpoint int, run_index int",
+    )
+    try:
+        rows = records_together(spark, root, work, columns, amount_column)
+        rows = rows.join(runs, ["location", "new_checkpoint"]).select(*LEDGER_SCHEMA.names, "run_index")
+        rows = materialize(rows.orderBy("run_index"), "pending-audits")
+        return rows, {(r["location"], r["new_checkpoint"]) for r in rows.select("location", "new_checkpoint").collect()}
+    except (PySparkException, ValueError):
+        return None, set()
+
+
 def catch_up(
     spark: SparkSession,
     ledger_path: str,
@@ -523,15 +554,21 @@ def catch_up(
         by_run: dict[int, list[Row]] = {}
         for batch in backlog:
             by_run.setdefault(batch["run_index"], []).append(batch)
+        together, known = None, set()
+        if root and columns and amount_column in columns and schema is None:
+            together, known = _audited_together(spark, backlog, root, columns, amount_column)
         for index in sorted(by_run):
-            # A run's files are opened only once all earlier runs are recorded.
-            with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(by_run[index])))) as pool:
+            # The files of other batches are opened only once all earlier runs are recorded.
+            alone = [w for w in by_run[index] if (w["location"], w["new_checkpoint"]) not in known]
+            with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(alone)))) as pool:
                 frames = list(
                     pool.map(
                         lambda w: audit_batch(spark, w, root, columns, amount_column, schema),
-                        by_run[index],
+                        alone,
                     )
                 )
+            if len(alone) < len(by_run[index]):
+                frames.append(together.where(F.col("run_index") == index).drop("run_index"))
             ts = _next_run_time(ledger, None, after=last)
             stamped = [f.withColumn("run_timestamp", F.lit(ts).cast("timestamp")) for f in frames]
             union_all(stamped).coalesce(1).write.mode("append").parquet(ledger_path)

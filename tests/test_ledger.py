@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tableaudit.plans import ledger as ledger_module
 from tableaudit.plans.ledger import (
     read_csv_batch,
     catch_up,
@@ -173,6 +174,28 @@ def test_catch_up_records_runs_before_an_unreadable_batch(spark, tmp_path, landi
     assert {r.new_checkpoint for r in load_ledger(spark, ledger).collect()} == {1, 2}
 
 
+def test_catch_up_audits_pending_batches_together(spark, tmp_path, landing, monkeypatch):
+    loc = "in/x/csv"
+    landing.csv(loc, "s1", 1, HEADER, ['1,"Ann, Jr",10', "2,,-5"])
+    landing.csv(loc, "s2", 1, "salary,name,id", ["-0,Bo,3", ",Cy,4"])
+    landing.csv(loc, "s1", 2, HEADER, [])
+    landing.csv(loc, "s1", 3, HEADER, ["5,Di,NaN", "6,Ed,7"])  # how this amount counts depends on its inferred type
+    landing.csv(loc, "s1", 4, HEADER, ["7,Flo,1.5e3"])
+    landing.avro("in/y/avro", "s1", 1, [(1, "A", 1.0), (2, None, -1.0)])
+    landing.avro("in/y/avro", "s1", 2, [(3, "", None)])
+    columns, listing = ["id", "name", "salary", "country"], landing.listing()
+    single = str(tmp_path / "single")
+    while run_audit(spark, single, listing, root=landing.root, columns=columns).count():
+        pass
+    alone = []
+    audit = ledger_module.audit_batch
+    monkeypatch.setattr(ledger_module, "audit_batch", lambda spark, w, *rest: alone.append(w["new_checkpoint"]) or audit(spark, w, *rest))
+    rows = catch_up(spark, str(tmp_path / "ledger"), listing, root=landing.root, columns=columns)
+    told = lambda df: sorted(map(repr, df.drop("run_timestamp").collect()))
+    assert told(rows) == told(load_ledger(spark, single)) and rows.count() == 6
+    assert alone == [3] and rows.select("run_timestamp").distinct().count() == 4
+
+
 def test_listing_from_storage(spark, landing):
     landing.csv("in/z/csv", "s1", 7, HEADER, ["1,A,1"])
     landing.csv("in/z/csv", "s1", 17, HEADER, ["2,B,2"])
