@@ -16,6 +16,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tableaudit.plans.profiles import case_sensitive
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tableaudit", description=__doc__.split("\n")[0])
@@ -31,8 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"tableaudit.plans.{module_name}"), function_name)
 
     # Map keys that differ only in case become columns of their own, also in files.
-    builder = SparkSession.builder.appName(f"tableaudit {args.job}")
-    spark = builder.config("spark.sql.caseSensitive", "true").getOrCreate()
+    spark = case_sensitive(SparkSession.builder.appName(f"tableaudit {args.job}").getOrCreate())
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
