@@ -130,14 +130,15 @@ def surprise(docs: DataFrame, known: DataFrame, held_out: DataFrame) -> DataFram
 
     ``known(gram, seen, bits)`` has every n-gram of ``docs``; ``held_out`` has ids.
     """
-    common = CommonNgrams(known)
+    # Sent as part of the function, the table would be in every Python worker twice.
+    common = docs.sparkSession.sparkContext.broadcast(CommonNgrams(known))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 grams = ngrams(text) if text else np.empty(0, np.int64)
-                bits, others = common.total(grams)
+                bits, others = common.value.total(grams)
                 rows.append((len(grams), bits, *np.unique(others, return_counts=True)))
             chars, bits, others, times = zip(*rows) if rows else ((),) * 4
             yield pd.DataFrame({

@@ -161,14 +161,15 @@ def _same_document(a: DataFrame, b: DataFrame):
     return a["doc"].eqNullSafe(b["doc"]) & (a["mark"] == b["mark"])
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, as_text: bool = False) -> DataFrame:
     """``docs`` plus ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     All occurrences of a string of ``length`` bytes that occurs twice go, the
     first one too; matches do not cross documents.  A NULL text counts as
     empty.  Repeated rows are documents like any other, so both lose all text
     of ``length`` bytes or more.  Rows without an id are told apart by their text.
-    Columns named like the new ones are replaced.
+    Columns named like the new ones are replaced.  With ``as_text``, ``kept`` is
+    a string, without the characters that were cut in half.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     marked = docs.withColumns({"_doc": F.col(doc_id).cast("long"), "_mark": F.xxhash64(text), "_text": F.coalesce(text, F.lit(""))})
@@ -176,7 +177,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ranges = repeated_ranges(plain, length).groupBy("doc", "mark").agg(F.collect_set(F.struct("begin", "end")).alias("_ranges"))
     ranges = materialize(ranges, "repeated-ranges")
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
         for value, found in zip(texts, ranges):
@@ -189,7 +190,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     at = end
             kept.append(raw[at:])
             left = b"".join(kept)
-            rows.append((left, len(raw), len(raw) - len(left), spans))
+            rows.append((left.decode(errors="ignore") if as_text else left, len(raw), len(raw) - len(left), spans))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = marked.join(ranges, marked["_doc"].eqNullSafe(ranges["doc"]) & (marked["_mark"] == ranges["mark"]), "left")
@@ -200,13 +201,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_chars`` to match; a character cut in half goes whole."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     # Packed together, no other column can clash with what is added.
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(0), *(f"`{c}`" for c in others)).alias("_others")), length=length)
-
-    @F.pandas_udf("string")
-    def decoded(values: pd.Series) -> pd.Series:
-        return values.map(lambda raw: raw.decode(errors="ignore"))
-
-    text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
+    cut = remove_repeats(docs.select("doc_id", "text", F.struct(F.lit(0), *(f"`{c}`" for c in others)).alias("_others")), length=length, as_text=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     whole = cut.select("doc_id", text.alias("text"), *(F.col("_others").getField(c).alias(c) for c in others))
     return whole.withColumn("n_chars", F.length("text").cast("long")).select([f"`{c}`" for c in docs.columns])
 

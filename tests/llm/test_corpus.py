@@ -395,6 +395,12 @@ def test_texts_stay_in_place_when_toxic_ones_are_dropped(spark, monkeypatch, mos
     assert most < 2 or "Join" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_task_that_cuts_repeats_needs_one_python_worker(spark):
+    docs = spark.createDataFrame([(1, prose(1, 60)), (2, prose(1, 60) + " é"), (3, None)], "doc_id long, text string")
+    plan = repeats.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_words_in_use_are_not_searched_again(monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED", 4)
     model, sought = pieces.Pieces(pieces.default_model()), []
