@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -401,6 +402,16 @@ def test_a_task_that_cuts_repeats_needs_one_python_worker(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_words_of_all_lengths_are_searched_together(monkeypatch):
+    model, sought = pieces.Pieces(pieces.default_model()), []
+    search = model._search
+    monkeypatch.setattr(model, "_search", lambda words: sought.append(len(words)) or search(words))
+    texts = ["a few words of several lengths", None, "", " é ▁ 中"]
+    ids = model.encode(texts)
+    assert sought == [9]
+    assert model.decode_all(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [t if t is None else t.encode() for t in texts]
+
+
 def test_words_in_use_are_not_searched_again(monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED", 4)
     model, sought = pieces.Pieces(pieces.default_model()), []
